@@ -232,9 +232,9 @@ def respondent_latest_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESPONDENT_LATEST_ATTEMPT_SQL = """
-SELECT respondent_id, arg_max(record_id, (taken_at IS NOT NULL, taken_at, loaded_at, record_id)) AS record_id,
-       arg_max(taken_at, (taken_at IS NOT NULL, taken_at, loaded_at, record_id)) AS taken_at,
-       arg_max(raw_score, (taken_at IS NOT NULL, taken_at, loaded_at, record_id)) AS raw_score,
+SELECT respondent_id, arg_max_null(record_id, (taken_at IS NOT NULL, taken_at, loaded_at, record_id)) AS record_id,
+       arg_max_null(taken_at, (taken_at IS NOT NULL, taken_at, loaded_at, record_id)) AS taken_at,
+       arg_max_null(raw_score, (taken_at IS NOT NULL, taken_at, loaded_at, record_id)) AS raw_score,
        count(DISTINCT record_id) AS attempts
 FROM assessments WHERE respondent_id IS NOT NULL GROUP BY respondent_id
 """

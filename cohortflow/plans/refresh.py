@@ -28,7 +28,7 @@ from cohortflow.operators.quality import (
 )
 from cohortflow.sources import catalog
 from cohortflow.sources.catalog import SchemaMismatchError
-from cohortflow.sources.dated import SnapshotMissingError, read_dated, write_dated
+from cohortflow.sources.dated import ROWS_PER_FILE, SnapshotMissingError, files_for, read_dated, write_dated
 
 # Failures that a retry cannot fix: the same input fails the same way again.
 PERMANENT_ERRORS = (DataQualityError, EmptyCohortError, SchemaMismatchError, SnapshotMissingError, ValueError)
@@ -60,11 +60,13 @@ def curate_snapshot(
     root: str,
     day: "str | dt.date",
     cohort: Cohort = DEFAULT_COHORT,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> RefreshResult:
     """Gate the cohort, then write its curated rows as the snapshot of ``day``.
 
     Raises :class:`EmptyCohortError` or :class:`DataQualityError` before any
-    write. The joined row count is observed during the write itself.
+    write. The gate's row count sizes the output files; the joined row count
+    is observed during the write itself.
     """
     day = parse_day(day)
     selected = select_cohort(facts, cohort)
@@ -72,7 +74,7 @@ def curate_snapshot(
     filtered = int(report[0]["observed"])
     joined = Observation("joined")
     out = enrich(relabel(selected, cohort.gender), lookup).observe(joined, F.count(F.lit(1)).alias("rows"))
-    path = write_dated(out, root, day)
+    path = write_dated(out, root, day, files_for(filtered, rows_per_file))
     curated = facts.sparkSession.read.parquet(path).count()
     return RefreshResult(
         execution_date=day,

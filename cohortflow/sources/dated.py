@@ -27,9 +27,23 @@ def day_path(root: str, day: "str | dt.date") -> str:
     return f"{root.rstrip('/')}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}"
 
 
-def write_dated(df: DataFrame, root: str, day: "str | dt.date") -> str:
+# Target rows per written Parquet file.
+ROWS_PER_FILE = 1_000_000
+
+
+def files_for(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Number of files for ``rows`` rows at ``rows_per_file`` rows per file (at least one)."""
+    return max(1, -(-int(rows) // rows_per_file))
+
+
+def write_dated(df: DataFrame, root: str, day: "str | dt.date", files: "int | None" = None) -> str:
     """Write ``df`` as the snapshot of ``day`` under ``root``; returns the day's folder.
 
+    With ``files`` the rows are first spread evenly over that many tasks, so
+    the day gets that many files whatever the number of input tasks (a
+    selective cohort over a large scan would otherwise leave one small file
+    per scan task).
+
     Dynamic partition overwrite replaces only that day's folder: Spark stages
     the new files and moves them into place when the job commits, so a write
     that stops midway leaves the previous snapshot of the day readable. The
@@ -39,6 +53,8 @@ def write_dated(df: DataFrame, root: str, day: "str | dt.date") -> str:
     if clash:
         raise ValueError(f"input already has date columns {clash}")
     d = parse_day(day)
+    if files is not None:
+        df = df.repartition(files)
     labelled = df.withColumns(
         {
             "year": F.lit(f"{d.year:04d}"),

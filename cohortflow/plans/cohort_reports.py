@@ -271,6 +271,22 @@ def daily_snapshot_diff(spark: SparkSession, data_dir: str, before: str = DIFF_B
     return dedup.snapshot_diff(tables.assessments(spark, data_dir), DEFAULT_COHORT, before, after)
 
 
+DAILY_SNAPSHOT_DIFF_SQL = f"""
+WITH a AS (SELECT * FROM assessments WHERE loaded_at <= TIMESTAMPTZ '2026-06-30 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) = 1),
+b AS (SELECT * FROM assessments WHERE loaded_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) = 1),
+ca AS (SELECT * FROM a WHERE {COHORT_SQL}),
+cb AS (SELECT * FROM b WHERE {COHORT_SQL})
+SELECT record_id, 'added' AS change FROM cb WHERE record_id NOT IN (SELECT record_id FROM ca)
+UNION ALL
+SELECT record_id, 'removed' FROM ca WHERE record_id NOT IN (SELECT record_id FROM cb)
+UNION ALL
+SELECT record_id, 'changed' FROM (SELECT * FROM ca EXCEPT SELECT * FROM cb)
+WHERE record_id IN (SELECT record_id FROM cb)
+"""
+
+
 def quality_non_empty(spark: SparkSession, data_dir: str, other_country: str = "XX") -> DataFrame:
     """Cohort sizes of the default cohort and of the same cohort in another country, in one scan."""
     raw = tables.assessments(spark, data_dir)
@@ -345,6 +361,31 @@ def quality_gate_report(spark: SparkSession, data_dir: str, cohort: Cohort = DEF
     return quality.check(tables.assessments(spark, data_dir), quality.cohort_rules(cohort))
 
 
+QUALITY_GATE_REPORT_SQL = """
+WITH s AS (SELECT count(*) AS n,
+  count(*) FILTER (WHERE gender IS NULL) AS n_gender, count(*) FILTER (WHERE age IS NULL) AS n_age,
+  count(*) FILTER (WHERE country IS NULL) AS n_country, count(*) FILTER (WHERE education_level IS NULL) AS n_edu,
+  count(*) FILTER (WHERE raw_score IS NULL) AS n_score,
+  count(*) FILTER (WHERE gender <> 'f') AS bad_gender, count(*) FILTER (WHERE country <> 'US') AS bad_country,
+  count(*) FILTER (WHERE NOT isnan(age) AND age <= 30) AS low_age, min(age) AS min_age,
+  count(*) FILTER (WHERE NOT isnan(education_level) AND education_level <= 6) AS low_edu, min(education_level) AS min_edu,
+  count(*) FILTER (WHERE NOT isnan(raw_score) AND raw_score <= 300) AS low_score, min(raw_score) AS min_score
+  FROM assessments),
+r AS (
+  SELECT 1 AS position, 'non_empty' AS rule, CAST(NULL AS VARCHAR) AS column_name, CASE WHEN n > 0 THEN 0 ELSE 1 END AS violations, CAST(n AS DOUBLE) AS observed, n > 0 AS passed FROM s
+  UNION ALL SELECT 2, 'not_null', 'gender', n_gender, n_gender, n_gender = 0 FROM s
+  UNION ALL SELECT 3, 'not_null', 'age', n_age, n_age, n_age = 0 FROM s
+  UNION ALL SELECT 4, 'not_null', 'country', n_country, n_country, n_country = 0 FROM s
+  UNION ALL SELECT 5, 'not_null', 'education_level', n_edu, n_edu, n_edu = 0 FROM s
+  UNION ALL SELECT 6, 'not_null', 'raw_score', n_score, n_score, n_score = 0 FROM s
+  UNION ALL SELECT 7, 'equals', 'gender', bad_gender, bad_gender, bad_gender = 0 FROM s
+  UNION ALL SELECT 8, 'greater_than', 'age', low_age, min_age, coalesce(min_age > 30 AND NOT isnan(min_age), false) FROM s
+  UNION ALL SELECT 9, 'equals', 'country', bad_country, bad_country, bad_country = 0 FROM s
+  UNION ALL SELECT 10, 'greater_than', 'education_level', low_edu, min_edu, coalesce(min_edu > 6 AND NOT isnan(min_edu), false) FROM s
+  UNION ALL SELECT 11, 'greater_than', 'raw_score', low_score, min_score, coalesce(min_score > 300 AND NOT isnan(min_score), false) FROM s)
+SELECT *, (SELECT min(position) FROM r WHERE NOT passed) AS first_failure FROM r
+"""
+
 # Days covered by the daily audit history.
 PERIOD_START = dt.date(2025, 1, 1)
 PERIOD_END = dt.date(2026, 12, 31)

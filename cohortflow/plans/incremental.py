@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from cohortflow.functions.expressions import utc_timestamp
+from cohortflow.plans.cohort_reports import CURATED_SQL
 from cohortflow.functions.params import DEFAULT_COHORT, Cohort
 from cohortflow.operators.dedup import latest_per_key
 from cohortflow.plans.refresh import curate
@@ -155,3 +156,14 @@ def published_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, lookup = tables.assessments(spark, data_dir), tables.degrees(spark, data_dir)
     upsert_in_batches(spark, facts, lookup, table, f"{root}/published")
     return spark.table(table)
+
+
+# Together the increments hold the curated cohort of the whole table.
+INCREMENTAL_CURATE_REPORT_SQL = CURATED_SQL
+
+# The merged table holds the curated cohort of the latest version of each record.
+PUBLISHED_UPSERT_SQL = CURATED_SQL.replace(
+    "FROM (SELECT * FROM assessments WHERE",
+    "FROM (SELECT * FROM (SELECT * FROM assessments "
+    "QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) = 1) WHERE",
+)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.params import DEFAULT_COHORT, DEFAULT_EXECUTION_DATE, Cohort
 from cohortflow.operators import audit
-from cohortflow.plans.refresh import backfill, curate, curate_snapshot, daily_refresh
+from cohortflow.plans.cohort_reports import COHORT_SQL, CURATED_SQL
+from cohortflow.plans.refresh import backfill, curate_snapshot, daily_refresh
+from cohortflow.plans.refresh import publish_snapshot as publish
 from cohortflow.session import run_dir, run_token
 from cohortflow.sources import catalog, tables
 from cohortflow.sources.dated import read_dated
@@ -117,8 +119,6 @@ def publish_snapshot(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_
     ws = workspace(spark, "publish-snapshot")
     facts, lookup = tables.assessments(spark, data_dir), tables.degrees(spark, data_dir)
     daily_refresh(spark, facts, lookup, ws.curated, ws.table, ws.location, day - dt.timedelta(days=1), DEFAULT_COHORT.replace(gender="m"))
-    from cohortflow.plans.refresh import publish_snapshot as publish
-
     curate_snapshot(facts, lookup, ws.curated, day, DEFAULT_COHORT)
     publish(spark, ws.curated, day, ws.table, ws.location)
     return catalog.read_table(spark, ws.table)
@@ -161,21 +161,48 @@ def dated_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return days[0].unionByName(days[1])
 
 
-def published_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the table from a snapshot, call again with other columns; the table's columns."""
-    ws = workspace(spark, "published-table-create")
-    facts, lookup = tables.assessments(spark, data_dir), tables.degrees(spark, data_dir)
-    snapshot = curate(facts, lookup, DEFAULT_COHORT)
-    catalog.ensure_table(spark, ws.table, snapshot.schema, ws.location)
-    reordered = snapshot.select(*reversed(snapshot.columns)).withColumn("extra_note", F.lit("x"))
-    catalog.ensure_table(spark, ws.table, reordered.schema, ws.location)
-    return catalog.table_columns(spark, ws.table)
+# The published table after a refresh of the default cohort holds the curated rows.
+PUBLISHED_TABLE_READ_SQL = CURATED_SQL
+CURATE_COHORT_SQL = CURATED_SQL
+DATED_SNAPSHOT_READ_SQL = CURATED_SQL
+PUBLISH_SNAPSHOT_SQL = CURATED_SQL
+DAILY_REFRESH_REPORT_SQL = CURATED_SQL
 
+PUBLISHED_TOTAL_SQL = f"SELECT count(*) AS total FROM ({CURATED_SQL})"
 
-def published_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a table holding the default snapshot with the gender 'm' snapshot, columns reversed."""
-    ws, _ = refreshed(spark, data_dir, "published-table-refresh")
-    facts, lookup = tables.assessments(spark, data_dir), tables.degrees(spark, data_dir)
-    males = curate(facts, lookup, DEFAULT_COHORT.replace(gender="m"))
-    catalog.refresh_table(spark, males.select(*reversed(males.columns)), ws.table)
-    return catalog.read_table(spark, ws.table)
+COHORT_AUDIT_SQL = f"""
+SELECT gender, country, count(*) AS records, min(age) AS min_age, min(raw_score) AS min_raw_score,
+       min(TRY_CAST(trunc(education_level) AS INTEGER)) AS min_education
+FROM ({CURATED_SQL}) GROUP BY gender, country
+"""
+
+COHORT_SPOT_CHECK_SQL = f"""
+SELECT gender, country, min(age) AS min_age, min(raw_score) AS min_score FROM ({CURATED_SQL}) GROUP BY gender, country
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'raw' AS stage, (SELECT count(*) FROM assessments) AS n_rows
+UNION ALL SELECT 'filtered', (SELECT count(*) FROM assessments WHERE {COHORT_SQL})
+UNION ALL SELECT 'joined', (SELECT count(*) FROM ({CURATED_SQL}))
+UNION ALL SELECT 'curated', (SELECT count(*) FROM ({CURATED_SQL}))
+UNION ALL SELECT 'published', (SELECT count(*) FROM ({CURATED_SQL}))
+"""
+
+BACKFILL_REFRESH_SQL = f"""
+SELECT CAST(d AS DATE) AS execution_date, (SELECT count(*) FROM ({CURATED_SQL})) AS snapshot_rows
+FROM (VALUES ('2025-03-01'), ('2025-03-02'), ('2025-02-28')) t(d)
+"""
+
+# Cohort rows per gender and country for a cohort of the given gender and country, relabelled.
+_SNAPSHOT_COUNTS = """
+SELECT DATE '{day}' AS snapshot_day, '{label}' AS gender, country, count(*) AS records
+FROM assessments a LEFT JOIN degrees d ON d.education_level = TRY_CAST(trunc(a.education_level) AS INTEGER)
+WHERE a.gender = '{gender}' AND a.country = '{country}' AND a.age > 30 AND a.education_level > 6 AND a.raw_score > 300
+GROUP BY country
+"""
+
+DATED_SNAPSHOT_WRITE_SQL = (
+    _SNAPSHOT_COUNTS.format(day="2026-01-15", label="Female", gender="f", country="CA")
+    + "UNION ALL"
+    + _SNAPSHOT_COUNTS.format(day="2026-01-16", label="Male", gender="m", country="US")
+)

@@ -15,13 +15,11 @@ from cohortflow.sources.tables import ASSESSMENTS_DDL
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-CSV_OPTIONS = {
+_COMMON = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,6 +27,15 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Landing files: NULL is an empty unquoted field, empty text is "".
+WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
+
+# Spark turns a field equal to nullValue into NULL, so an empty nullValue
+# would make "" NULL too. The parser hands an unquoted empty field over as the
+# nullValue and a quoted empty field as the emptyValue; a NUL character as
+# nullValue keeps the two apart.
+READ_OPTIONS = {**_COMMON, "nullValue": "\u0000", "emptyValue": ""}
+
 
 def read_csv(
     spark: SparkSession,
@@ -45,7 +52,7 @@ def read_csv(
     that does not fit the schema fails the read (``mode='FAILFAST'``) rather
     than turning silently into NULLs.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).option("mode", mode)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower()).option("mode", mode)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

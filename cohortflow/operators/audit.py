@@ -227,3 +227,21 @@ def parameter_sweep(df: DataFrame, genders, age_mins, score_mins, country: str =
         for g, a, s in points
     ]
     return df.agg(F.array(*counts).alias("grid")).select(F.inline("grid"))
+
+
+def score_consistency(df: DataFrame, parts: "list[str]", tolerance: float = 0.5, key: str = "battery_version") -> DataFrame:
+    """Per ``key``: rows compared, rows whose total differs from the sum of ``parts``, and the largest gap."""
+    numeric = F.lit(True)
+    for c in ["raw_score", *parts]:
+        numeric = numeric & qcol(c).isNotNull() & ~F.isnan(qcol(c))
+    total = sum((qcol(c) for c in parts[1:]), qcol(parts[0]))
+    gap = F.abs(qcol("raw_score") - total)
+    return (
+        df.where(numeric)
+        .groupBy(qcol(key).alias(key))
+        .agg(
+            F.count(F.lit(1)).alias("compared"),
+            F.count_if(gap > F.lit(float(tolerance))).alias("mismatched"),
+            F.max(gap).alias("max_abs_difference"),
+        )
+    )

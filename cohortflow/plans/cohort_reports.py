@@ -205,6 +205,30 @@ def raw_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.quantiles(tables.assessments(spark, data_dir))
 
 
+# Largest gap between raw_score and the sum of the subtests still counted as equal.
+SCORE_TOLERANCE = 0.5
+
+
+def raw_score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per battery version: rows whose raw score differs from the sum of their 14 subtests.
+
+    Only rows with a numeric raw score and all subtests numeric are compared.
+    A form whose totals disagree often is scored differently, or its rows
+    were keyed in wrongly; such rows distort every score threshold.
+    """
+    return audit.score_consistency(tables.assessments(spark, data_dir), SUBTESTS, SCORE_TOLERANCE)
+
+
+RAW_SCORE_CONSISTENCY_SQL = f"""
+WITH r AS (SELECT battery_version, raw_score, {" + ".join(SUBTESTS)} AS total FROM assessments
+           WHERE raw_score IS NOT NULL AND NOT isnan(raw_score)
+             AND {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in SUBTESTS)})
+SELECT battery_version, count(*) AS compared, count(*) FILTER (WHERE abs(raw_score - total) > 0.5) AS mismatched,
+       max(abs(raw_score - total)) AS max_abs_difference
+FROM r GROUP BY battery_version
+"""
+
+
 # Grid of the parameter sweep: genders, age floors and score floors.
 SWEEP_GENDERS = ("f", "m")
 SWEEP_AGE_MINS = (18, 25, 30, 40, 50)

@@ -119,12 +119,7 @@ def refresh_table(spark: SparkSession, df: DataFrame, name: str, expected_rows:
     aligned = align_to_table(spark, df, name)
     provider = table_provider(spark, name)
     if provider in ATOMIC_PROVIDERS:
-        view = f"cohortflow_refresh_{uuid.uuid4().hex[:8]}"
-        aligned.createOrReplaceTempView(view)
-        try:
-            spark.sql(f"INSERT OVERWRITE TABLE {quote_name(name)} SELECT * FROM {view}")
-        finally:
-            spark.catalog.dropTempView(view)
+        sql_over(spark, f"INSERT OVERWRITE TABLE {quote_name(name)} SELECT * FROM {{snapshot}}", snapshot=aligned)
         n = spark.table(name).count()
         if expected_rows is not None and n != expected_rows:
             raise PublishCountError(f"{name} holds {n} rows, expected {expected_rows}")
@@ -150,6 +145,15 @@ def _set_location(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"REFRESH TABLE {quote_name(name)}")
 
 
+def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL in which ``{name}`` stands for the DataFrame passed as ``name``.
+
+    Spark binds the frames for this statement only, so no temporary view
+    outlives it or clashes with a concurrent job.
+    """
+    return spark.sql(query, **frames)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The published table by its qualified name."""
     return spark.table(name)

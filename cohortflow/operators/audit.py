@@ -154,10 +154,13 @@ def file_reconciliation(df: DataFrame, file_column: str = "source_file") -> Data
     """Per landing file: rows, distinct records, repeated rows and first/last load time.
 
     Repeated rows are found by grouping on every column, where NULL equals
-    NULL and NaN equals NaN; the whole-row hash spreads even one huge file
-    over all tasks.
+    NULL and NaN equals NaN. The rows are hash-partitioned once on (file,
+    record): that partitioning already clusters every whole row and every
+    (file, record) pair, so both groupings run without another shuffle, and
+    even one huge file is spread over all tasks by its record ids.
     """
-    whole = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    clustered = df.repartition(qcol(file_column), qcol("record_id"))
+    whole = clustered.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
     return whole.groupBy(qcol(file_column).alias(file_column)).agg(
         F.sum("__copies").alias("rows"),
         F.countDistinct("record_id").alias("distinct_records"),

@@ -11,7 +11,7 @@ from cohortflow.functions.expressions import code_key, qcol
 # has about ten rows; a lookup over this bound is joined by shuffle instead.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_KEY = "__lookup_code"
+LOOKUP_KEY = "__lookup_code"
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
@@ -38,16 +38,16 @@ def enrich(
     is checked; a lookup over the bound falls back to a shuffle join.
     """
     others = [c for c in lookup.columns if c != lookup_key]
-    right = lookup.select(qcol(lookup_key).alias(_KEY), *[qcol(c) for c in others])
+    right = lookup.select(qcol(lookup_key).alias(LOOKUP_KEY), *[qcol(c) for c in others])
     if is_small(right, max_broadcast_rows):
         right = F.broadcast(right)
-    joined = df.join(right, code_key(df[f"`{key}`"]) == right[_KEY], "left")
+    joined = df.join(right, code_key(df[f"`{key}`"]) == right[LOOKUP_KEY], "left")
     return joined.select(*[df[f"`{c}`"] for c in df.columns], *[right[f"`{c}`"] for c in others])
 
 
 def match_counts(lookup: DataFrame, lookup_key: str = "education_level") -> DataFrame:
     """Rows per lookup code, as (``__lookup_code``, ``__matches``)."""
-    return lookup.groupBy(qcol(lookup_key).alias(_KEY)).agg(F.count(F.lit(1)).alias("__matches"))
+    return lookup.groupBy(qcol(lookup_key).alias(LOOKUP_KEY)).agg(F.count(F.lit(1)).alias("__matches"))
 
 
 def with_multiplicity(
@@ -65,7 +65,7 @@ def with_multiplicity(
     counts = match_counts(lookup, lookup_key)
     if is_small(counts):
         counts = F.broadcast(counts)
-    joined = df.join(counts, code_key(df[f"`{key}`"]) == counts[_KEY], "left")
+    joined = df.join(counts, code_key(df[f"`{key}`"]) == counts[LOOKUP_KEY], "left")
     return joined.select(
         *[df[f"`{c}`"] for c in df.columns],
         F.coalesce(counts["__matches"], F.lit(1)).cast("bigint").alias("__rows"),

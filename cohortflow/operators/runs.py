@@ -25,12 +25,12 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def _latest(value: Column, when: Column) -> Column:
+def latest(value: Column, when: Column) -> Column:
     """The struct (event_ts, value) of the latest event satisfying ``when``."""
     return F.max(F.when(when, F.struct(F.col("event_ts").alias("ts"), value.alias("v"))))
 
 
-def _is_terminal() -> Column:
+def is_terminal() -> Column:
     return F.col("step").isNull() & F.col("status").isin(TERMINAL)
 
 
@@ -41,10 +41,10 @@ def run_outcomes(events: DataFrame) -> DataFrame:
         F.max("execution_name").alias("execution_name"),
         F.max("execution_date").alias("execution_date"),
         F.min("event_ts").alias("started_at"),
-        _latest(F.col("status"), _is_terminal()).alias("__end"),
+        latest(F.col("status"), is_terminal()).alias("__end"),
         F.max(F.when(F.col("step") == "transform", F.col("attempt"))).alias("__t"),
         F.max(F.when(F.col("step") == "publish", F.col("attempt"))).alias("__p"),
-        _latest(F.col("error"), F.col("error").isNotNull()).alias("__err"),
+        latest(F.col("error"), F.col("error").isNotNull()).alias("__err"),
     )
     return agg.select(
         "execution_id",
@@ -123,7 +123,7 @@ def execution_outcomes(events: DataFrame) -> DataFrame:
         F.max("execution_date").alias("execution_date"),
         F.max("request_id").alias("request_id"),
         F.min("event_ts").alias("started_at"),
-        _latest(F.col("status"), _is_terminal()).alias("__end"),
+        latest(F.col("status"), is_terminal()).alias("__end"),
         F.max(F.col("step").isNull() & (F.col("status") == "SUCCEEDED")).alias("any_success"),
     )
     return agg.select(
@@ -160,8 +160,8 @@ def publish_mismatches(events: DataFrame) -> DataFrame:
     has = F.col("records").isNotNull()
     agg = distinct_events(events).groupBy("execution_id").agg(
         F.max("pipeline").alias("pipeline"),
-        _latest(F.col("records"), (F.col("step") == "transform") & ok & has).alias("__t"),
-        _latest(F.col("records"), (F.col("step") == "publish") & ok & has).alias("__p"),
+        latest(F.col("records"), (F.col("step") == "transform") & ok & has).alias("__t"),
+        latest(F.col("records"), (F.col("step") == "publish") & ok & has).alias("__p"),
     )
     return agg.select(
         "execution_id",
@@ -194,7 +194,7 @@ def request_fulfilment(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.countDistinct("execution_id").alias("executions"),
         F.min("event_ts").alias("first_event_at"),
         F.max(F.col("step").isNull() & (F.col("status") == "SUCCEEDED")).alias("__ok"),
-        _latest(F.col("status"), bad).alias("__bad"),
+        latest(F.col("status"), bad).alias("__bad"),
     )
     joined = reqs.join(per, "request_id", "left")
     outcome = F.when(F.col("__ok"), F.lit("SUCCEEDED")).otherwise(F.col("__bad.v"))

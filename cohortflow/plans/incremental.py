@@ -57,16 +57,18 @@ def incremental_curate(
 
     Returns the number of raw rows taken. The new mark is the highest
     loaded_at among them; without ``cutoff`` every row loaded so far is taken.
+    The bounds are timestamp literals, so they reach the Parquet scan and
+    row groups loaded before the mark are skipped.
     """
     mark = current_mark(spark, out_root)
-    rows = facts if mark is None else facts.where(F.unix_micros("loaded_at") > F.lit(mark))
+    rows = facts if mark is None else facts.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
     if cutoff is not None:
         rows = rows.where(F.col("loaded_at") <= utc_timestamp(cutoff))
     stats = rows.agg(F.max(F.unix_micros("loaded_at")).alias("upto"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return 0
     upto = stats["upto"]
-    increment = rows.where(F.unix_micros("loaded_at") <= F.lit(upto))
+    increment = rows.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto)))
     after = -1 if mark is None else mark
     curate(increment, lookup, cohort).write.mode("overwrite").parquet(f"{out_root}/increments/after={after}")
     spark.createDataFrame([(after, upto, stats["n"])], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(

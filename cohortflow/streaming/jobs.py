@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.params import DEFAULT_COHORT, Cohort
 from cohortflow.operators import monitor
-from cohortflow.operators.runs import _is_terminal, _latest
+from cohortflow.operators.runs import is_terminal, latest
 from cohortflow.plans.refresh import curate
 from cohortflow.sources.tables import ASSESSMENTS_DDL
 from cohortflow.streaming.changelog import changelog_sink, read_current, run_available, write_batch
@@ -104,10 +104,10 @@ def run_outcomes(spark: SparkSession, source: str, out: str, checkpoint: str):
         F.max("execution_name").alias("execution_name"),
         F.max("execution_date").alias("execution_date"),
         F.min("event_ts").alias("started_at"),
-        _latest(F.col("status"), _is_terminal()).alias("end"),
+        latest(F.col("status"), is_terminal()).alias("end"),
         F.max(F.when(F.col("step") == "transform", F.col("attempt"))).alias("t"),
         F.max(F.when(F.col("step") == "publish", F.col("attempt"))).alias("p"),
-        _latest(F.col("error"), F.col("error").isNotNull()).alias("err"),
+        latest(F.col("error"), F.col("error").isNotNull()).alias("err"),
     )
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         changelog_sink(f"{out}/executions")

@@ -235,3 +235,39 @@ def resolve_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that cannot run, with the reason and whether an execution started anyway."""
     return rejected(tables.run_requests(spark, data_dir), tables.run_events(spark, data_dir))
+
+
+# Requests resolved into parameters: defaults, then the payload's recognised keys as text.
+RESOLVE_RUN_PARAMETERS_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, received_at, pipeline, payload FROM run_requests),
+o AS (SELECT *, coalesce(json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', false) AS obj FROM r),
+p AS (SELECT *, CASE WHEN obj THEN payload END AS js FROM o),
+x AS (SELECT request_id, pipeline, obj,
+  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterGender') THEN json_extract_string(js, '$.filterGender') ELSE 'f' END END AS filter_gender,
+  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterAgeMin') THEN json_extract_string(js, '$.filterAgeMin') ELSE '30' END END AS filter_age_min,
+  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterCountry') THEN json_extract_string(js, '$.filterCountry') ELSE 'US' END END AS filter_country,
+  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterEducationMin') THEN json_extract_string(js, '$.filterEducationMin') ELSE '6' END END AS filter_education_min,
+  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterRawScoreMin') THEN json_extract_string(js, '$.filterRawScoreMin') ELSE '300' END END AS filter_raw_score_min,
+  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.executionDate') THEN json_extract_string(js, '$.executionDate')
+       ELSE strftime(CAST(make_timestamp(epoch_us(received_at)) AS DATE), '%Y-%m-%d') END END AS execution_date
+  FROM p),
+y AS (SELECT *, CASE
+    WHEN NOT obj THEN 'payload'
+    WHEN NOT (regexp_full_match(coalesce(filter_age_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+          AND regexp_full_match(coalesce(filter_education_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+          AND regexp_full_match(coalesce(filter_raw_score_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) THEN 'threshold'
+    WHEN NOT coalesce(regexp_full_match(execution_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND strftime(try_strptime(execution_date, '%Y-%m-%d'), '%Y-%m-%d') = execution_date, false) THEN 'date'
+  END AS reason FROM x)
+SELECT request_id, pipeline, filter_gender, filter_age_min, filter_country, filter_education_min, filter_raw_score_min,
+       execution_date, reason IS NULL AS valid, reason
+FROM y
+"""
+
+REJECTED_REQUESTS_SQL = f"""
+WITH res AS ({RESOLVE_RUN_PARAMETERS_SQL}),
+r AS (SELECT DISTINCT request_id, received_at FROM run_requests)
+SELECT res.request_id, res.pipeline, r.received_at, res.reason,
+       EXISTS (SELECT 1 FROM run_events e WHERE e.request_id = res.request_id) AS has_execution
+FROM res JOIN r USING (request_id) WHERE NOT res.valid
+"""

@@ -60,11 +60,13 @@ def ensure_table(
     """Create ``name`` with the columns of ``schema`` when it does not exist.
 
     Returns True when the table was created. An existing table is left as it
-    is, whatever columns ``schema`` holds. Column types come from
+    is, whatever columns ``schema`` holds. A missing database is created in
+    the session's default location. Column types come from
     ``StructType.toDDL()``, which keeps nested field names as they are.
     """
     if table_exists(spark, name):
         return False
+    ensure_database(spark, name)
     props = DEFAULT_PROPERTIES if properties is None else properties
     tblprops = ""
     if props:

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 BATCH = "batch"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: "list[str] | None" = None) -> None:
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt of the same batch."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def changelog_sink(path: str):
@@ -26,9 +30,15 @@ def changelog_sink(path: str):
     return sink
 
 
-def read_current(spark: SparkSession, path: str, keys: "list[str]") -> DataFrame:
-    """The latest row per key across all micro-batches of a changelog."""
+def read_current(spark: SparkSession, path: str, keys: "list[str]", where=None) -> DataFrame:
+    """The latest row per key across all micro-batches of a changelog.
+
+    ``where`` filters the changelog before ranking; on a partition column it
+    prunes whole folders.
+    """
     log = spark.read.parquet(path)
+    if where is not None:
+        log = log.where(where)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return log.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank", BATCH)
 

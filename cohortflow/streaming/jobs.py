@@ -63,8 +63,9 @@ def failure_windows(spark: SparkSession, source: str, out: str, checkpoint: str,
     return run_available(writer)
 
 
-def current_windows(spark: SparkSession, out: str) -> DataFrame:
-    return read_current(spark, f"{out}/windows", ["pipeline", "window_start"])
+def current_windows(spark: SparkSession, out: str, where=None) -> DataFrame:
+    """Current failure count of every window (the latest update per pipeline and window)."""
+    return read_current(spark, f"{out}/windows", ["pipeline", "window_start"], where)
 
 
 def alarm_transitions(spark: SparkSession, source: str, out: str, checkpoint: str, period_sec: int = monitor.PERIOD_SEC):
@@ -73,23 +74,33 @@ def alarm_transitions(spark: SparkSession, source: str, out: str, checkpoint: st
     The transitions of a pipeline depend only on its set of breaching
     windows, so after each micro-batch the pipelines it touched get their
     transitions recomputed from the current windows; a late failure thereby
-    corrects earlier changes.
+    corrects earlier changes. The window changelog is partitioned by
+    pipeline, so only the touched pipelines' folders are read. The list of
+    touched pipelines is collected; it holds at most one name per pipeline.
     """
     counts = _window_counts(landing_stream(spark, source, RUN_EVENTS_DDL), period_sec)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/windows", batch_id)
-        touched = spark.read.parquet(f"{out}/windows/batch={batch_id}").select("pipeline").distinct()
-        windows = current_windows(spark, out).join(touched, "pipeline", "left_semi")
-        write_batch(monitor.transitions(windows, period_sec), f"{out}/transitions", batch_id)
-        write_batch(touched, f"{out}/touched", batch_id)
+        batch.persist()
+        try:
+            write_batch(batch, f"{out}/windows", batch_id, ["pipeline"])
+            touched = [r["pipeline"] for r in batch.select("pipeline").distinct().collect()]
+        finally:
+            batch.unpersist()
+        if touched:
+            windows = current_windows(spark, out, F.col("pipeline").isin(touched))
+            write_batch(monitor.transitions(windows, period_sec), f"{out}/transitions", batch_id)
+        write_batch(spark.createDataFrame([(p,) for p in touched], "pipeline STRING"), f"{out}/touched", batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return run_available(writer)
 
 
 def current_transitions(spark: SparkSession, out: str) -> DataFrame:
-    """For each pipeline, the transitions written by the last batch that touched it."""
+    """For each pipeline, the transitions written by the last batch that touched it.
+
+    A batch that touched no pipeline writes no transitions.
+    """
     touched = spark.read.parquet(f"{out}/touched")
     last = touched.groupBy("pipeline").agg(F.max("batch").alias("batch"))
     changes = spark.read.parquet(f"{out}/transitions")

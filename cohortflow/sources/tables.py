@@ -17,6 +17,11 @@ DEGREES_DDL = "education_level INT, description STRING"
 SUBTESTS = [f"sub{i:02d}" for i in range(1, 15)]
 
 
+def ddl_columns(ddl: str) -> "list[str]":
+    """Column names of a flat DDL schema such as ``"a BIGINT, b STRING"``."""
+    return [part.strip().split()[0] for part in ddl.split(",")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table: the Parquet dataset ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -18,7 +18,7 @@ from cohortflow.functions.params import DEFAULT_COHORT, Cohort
 from cohortflow.operators import monitor
 from cohortflow.operators.runs import is_terminal, latest
 from cohortflow.plans.refresh import curate
-from cohortflow.sources.tables import ASSESSMENTS_DDL
+from cohortflow.sources.tables import ASSESSMENTS_DDL, ddl_columns
 from cohortflow.streaming.changelog import changelog_sink, read_current, run_available, write_batch
 
 RUN_EVENTS_DDL = (
@@ -32,8 +32,13 @@ ARRIVAL_SLACK = "2 days"
 
 
 def landing_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A folder of Parquet files read as a stream, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """A folder of Parquet files read as a stream, oldest files first.
+
+    Only the declared columns are kept: a landing folder split into
+    ``key=value`` subfolders would otherwise add those keys as columns.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return stream.select(*ddl_columns(schema))
 
 
 def distinct_arrivals(events: DataFrame) -> DataFrame:
@@ -163,7 +168,7 @@ def cohort_append(
     return run_available(writer)
 
 
-ASSESSMENT_COLUMNS = [c.strip().split(" ")[0] for c in ASSESSMENTS_DDL.split(",")]
+ASSESSMENT_COLUMNS = ddl_columns(ASSESSMENTS_DDL)
 
 
 def raw_dedup(spark: SparkSession, source: str, out: str, checkpoint: str):

@@ -24,9 +24,13 @@ def above(column: "str | Column", threshold: float) -> Column:
 
     ``c > t`` alone already means this in Spark, but a Parquet scan may skip a
     row group by its min/max statistics, which leave NaN out; the explicit
-    ``isnan`` keeps such rows from being skipped.
+    ``isnan`` keeps such rows from being skipped. The value is read with
+    ``try_cast`` to double, so a column that landed as text (one stray
+    ``NA`` in a CSV) gives NULL for non-numbers instead of failing the job;
+    on a double column the cast is removed by the optimizer.
     """
     c = qcol(column) if isinstance(column, str) else column
+    c = c.try_cast("double")
     return (c > F.lit(float(threshold))) | F.isnan(c)
 
 

@@ -65,7 +65,7 @@ def greater_than(column: str, threshold: float) -> Rule:
     threshold. The minimum skips NULL and skips NaN unless every value is NaN;
     a NaN or NULL minimum fails.
     """
-    c = qcol(column).cast("double")
+    c = qcol(column).try_cast("double")
     t = F.lit(float(threshold))
     bad = F.count_if(c.isNotNull() & ~F.isnan(c) & (c <= t))
     low = F.min(c)

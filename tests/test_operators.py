@@ -173,3 +173,14 @@ def test_column_profile_counts_nulls_nans_and_distinct_values(edge):
     out = {r.column_name: r for r in audit.column_profile(edge, ["age", "education_level"]).collect()}
     assert out["age"].nulls == 1 and out["age"].nans == 1 and out["age"].distinct_values == 3
     assert out["education_level"].min_value == 6.0 and out["education_level"].max_value == 99.0
+
+
+def test_text_numbers_from_a_csv_do_not_fail_the_cohort(spark):
+    # Made-up landing rows whose age column arrived as text.
+    df = spark.createDataFrame(
+        [("f", "45", "US", 7.0, 400.0), ("f", "NA", "US", 7.0, 400.0), ("f", "NaN", "US", 7.0, 400.0)],
+        "gender STRING, age STRING, country STRING, education_level DOUBLE, raw_score DOUBLE",
+    )
+    assert sorted(r.age for r in select_cohort(df, DEFAULT_COHORT).collect()) == ["45", "NaN"]
+    (row,) = quality.check(df, [quality.greater_than("age", 30)]).collect()
+    assert row.observed == 45.0 and row.violations == 0

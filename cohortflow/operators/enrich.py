@@ -9,7 +9,7 @@ from cohortflow.functions.expressions import code_key, qcol
 
 # Largest lookup, in rows, that is broadcast to every task. The degree lookup
 # has about ten rows; a lookup over this bound is joined by shuffle instead.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 LOOKUP_KEY = "__lookup_code"
 

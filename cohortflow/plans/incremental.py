@@ -153,7 +153,7 @@ def published_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all raw results into the published table batch by batch; the table after the merges."""
     root = run_dir(spark, "published-upsert")
     database = f"cohortflow_{run_token()}"
-    catalog.ensure_database(spark, f"{database}.x", f"{root}/catalog")
+    catalog.create_database(spark, database, f"{root}/catalog")
     table = f"{database}.published_cohort"
     facts, lookup = tables.assessments(spark, data_dir), tables.degrees(spark, data_dir)
     upsert_in_batches(spark, facts, lookup, table, f"{root}/published")

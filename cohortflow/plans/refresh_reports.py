@@ -39,7 +39,7 @@ def workspace(spark: SparkSession, label: str) -> Workspace:
     """A new curated root, table location and catalog database for one run."""
     root = run_dir(spark, label)
     database = f"cohortflow_{run_token()}"
-    catalog.ensure_database(spark, f"{database}.x", f"{root}/catalog")
+    catalog.create_database(spark, database, f"{root}/catalog")
     return Workspace(root, f"{root}/curated", f"{root}/published", f"{database}.{PUBLISHED_TABLE}")
 
 

@@ -40,13 +40,16 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def ensure_database(spark: SparkSession, name: str, location: "str | None" = None) -> None:
-    """Create the database part of a qualified table name when it is absent."""
-    if "." not in name:
-        return
-    db = name.rsplit(".", 1)[0]
+def create_database(spark: SparkSession, database: str, location: "str | None" = None) -> None:
+    """Create ``database`` when it is absent, at ``location`` or the session's default."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(db)}{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}{where}")
+
+
+def ensure_database(spark: SparkSession, table: str) -> None:
+    """Create the database part of a qualified table name when it is absent."""
+    if "." in table:
+        create_database(spark, table.rsplit(".", 1)[0])
 
 
 def ensure_table(

@@ -36,13 +36,18 @@ def quote_name(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a SQL string literal, quotes and backslashes escaped."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
 def create_database(spark: SparkSession, database: str, location: "str | None" = None) -> None:
     """Create ``database`` when it is absent, at ``location`` or the session's default."""
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION {sql_string(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}{where}")
 
 
@@ -73,11 +78,11 @@ def ensure_table(
     props = DEFAULT_PROPERTIES if properties is None else properties
     tblprops = ""
     if props:
-        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        pairs = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
         tblprops = f" TBLPROPERTIES ({pairs})"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({schema.toDDL()}) "
-        f"USING {provider} LOCATION '{location}'{tblprops}"
+        f"USING {provider} LOCATION {sql_string(location)}{tblprops}"
     )
     return True
 
@@ -146,7 +151,7 @@ def refresh_table(spark: SparkSession, df: DataFrame, name: str, expected_rows:
 
 
 def _set_location(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {sql_string(location)}")
     spark.sql(f"REFRESH TABLE {quote_name(name)}")
 
 

@@ -158,3 +158,16 @@ def test_quantiles_within_one_percent_of_rank(spark, small_dir):
             rank = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == got]
             assert any(abs(k - rank) <= max(0.01 * n, 0) + 1e-9 for k in ranks), (r.country, q, got)
+
+
+def test_create_stores_location_and_properties_and_leaves_existing_tables(spark):
+    ws = workspace(spark, "test-create")
+    df = spark.createDataFrame([(1, "a", {"k": 1.5}, [1, 2])], "id BIGINT, Name STRING, m MAP<STRING, DOUBLE>, xs ARRAY<INT>")
+    assert catalog.ensure_table(spark, ws.table, df.schema, ws.location, properties={"team": "cohort's team"})
+    assert catalog.table_location(spark, ws.table).rstrip("/").endswith(ws.location.rstrip("/").split(":")[-1])
+    props = {r.key: r.value for r in catalog.table_properties(spark, ws.table).collect()}
+    assert props.get("team") == "cohort's team"
+    other = df.select("xs", "id").withColumn("extra", F.lit(1))
+    assert not catalog.ensure_table(spark, ws.table, other.schema, ws.location)
+    cols = [(r.column_name, r.data_type) for r in catalog.table_columns(spark, ws.table).collect()]
+    assert cols == [("id", "bigint"), ("Name", "string"), ("m", "map<string,double>"), ("xs", "array<int>")]

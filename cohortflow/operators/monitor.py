@@ -5,10 +5,11 @@ copies of an event (same ``event_id``) count once. Failures are counted per
 pipeline in epoch-aligned windows of ``period`` seconds, and a window with at
 least ``threshold`` failures breaches. A window without data does not breach.
 
-Alarm changes are found with equi-joins on (pipeline, window_start) against
-the set shifted by one period: a breaching window whose predecessor does not
-breach raises the alarm, one whose successor does not breach clears it. No
-dense time grid is built, and no pipeline's windows are ordered in one task.
+Alarm changes come from one aggregation over the breaching windows and their
+neighbours (:func:`window_flags`): a breaching window whose predecessor does
+not breach raises the alarm, one whose successor does not breach clears it.
+No dense time grid is built, and no pipeline's windows are ordered in one
+task.
 """
 
 from __future__ import annotations
@@ -48,35 +49,64 @@ def breaching(windows: DataFrame) -> DataFrame:
     return windows.where("breaching").select("pipeline", "window_start", "window_end")
 
 
+def window_flags(windows: DataFrame, period_sec: int = PERIOD_SEC) -> DataFrame:
+    """Breaching windows with ``starts`` (previous window does not breach) and ``ends`` (next does not).
+
+    Each breaching window sends one row to itself and a marker to each
+    neighbour; one aggregation on (pipeline, window_start) then tells every
+    window whether its neighbours breach. No join is needed, and the work is
+    spread by window, not by pipeline.
+    """
+    b = breaching(windows)
+    cells = F.explode(
+        F.array(
+            F.struct(F.col("window_start").alias("at"), F.lit(0).alias("kind")),
+            F.struct(_shift("window_start", period_sec).alias("at"), F.lit(1).alias("kind")),
+            F.struct(_shift("window_start", -period_sec).alias("at"), F.lit(2).alias("kind")),
+        )
+    )
+    marks = b.select("pipeline", cells.alias("c")).select("pipeline", F.col("c.at").alias("window_start"), F.col("c.kind").alias("kind"))
+    flags = marks.groupBy("pipeline", "window_start").agg(
+        F.max(F.col("kind") == 0).alias("present"),
+        F.max(F.col("kind") == 1).alias("after_breach"),
+        F.max(F.col("kind") == 2).alias("before_breach"),
+    )
+    return flags.where("present").select(
+        "pipeline",
+        "window_start",
+        _shift("window_start", period_sec).alias("window_end"),
+        (~F.col("after_breach")).alias("starts"),
+        (~F.col("before_breach")).alias("ends"),
+    )
+
+
 def alarm_starts(windows: DataFrame, period_sec: int = PERIOD_SEC) -> DataFrame:
     """Breaching windows whose previous window does not breach."""
-    b = breaching(windows)
-    followed = b.select("pipeline", _shift("window_start", period_sec).alias("window_start"))
-    return b.join(followed, ["pipeline", "window_start"], "left_anti")
+    return window_flags(windows, period_sec).where("starts").select("pipeline", "window_start", "window_end")
 
 
 def alarm_ends(windows: DataFrame, period_sec: int = PERIOD_SEC) -> DataFrame:
     """Breaching windows whose next window does not breach."""
-    b = breaching(windows)
-    preceded = b.select("pipeline", _shift("window_start", -period_sec).alias("window_start"))
-    return b.join(preceded, ["pipeline", "window_start"], "left_anti")
+    return window_flags(windows, period_sec).where("ends").select("pipeline", "window_start", "window_end")
 
 
 def transitions(windows: DataFrame, period_sec: int = PERIOD_SEC) -> DataFrame:
     """Every change of alarm state: ALARM at an episode's start, OK at its end."""
-    up = alarm_starts(windows, period_sec).select("pipeline", F.col("window_start").alias("changed_at"), F.lit("ALARM").alias("state"))
-    down = alarm_ends(windows, period_sec).select("pipeline", F.col("window_end").alias("changed_at"), F.lit("OK").alias("state"))
-    return up.unionByName(down)
+    flags = window_flags(windows, period_sec)
+    changes = F.explode(
+        F.array(
+            F.when(F.col("starts"), F.struct(F.col("window_start").alias("changed_at"), F.lit("ALARM").alias("state"))),
+            F.when(F.col("ends"), F.struct(F.col("window_end").alias("changed_at"), F.lit("OK").alias("state"))),
+        )
+    )
+    return flags.select("pipeline", changes.alias("c")).where(F.col("c").isNotNull()).select("pipeline", "c.changed_at", "c.state")
 
 
 def alarm_time_by_day(windows: DataFrame, period_sec: int = PERIOD_SEC) -> DataFrame:
     """Per pipeline and UTC day of window start: breaching windows and alarms raised."""
-    b = breaching(windows).withColumn("__start", F.lit(False))
-    s = alarm_starts(windows, period_sec).withColumn("__start", F.lit(True))
-    both = b.unionByName(s)
-    return both.groupBy("pipeline", utc_date("window_start").alias("day")).agg(
-        F.count_if(~F.col("__start")).alias("breaching_windows"),
-        F.count_if(F.col("__start")).alias("alarms"),
+    return window_flags(windows, period_sec).groupBy("pipeline", utc_date("window_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("breaching_windows"),
+        F.count_if(F.col("starts")).alias("alarms"),
     )
 
 
@@ -91,10 +121,9 @@ def episodes(events: DataFrame, period_sec: int = PERIOD_SEC, threshold: int = T
     divided by the window length, not by the number of events.
     """
     windows = failure_windows(events, period_sec, threshold)
-    starts = alarm_starts(windows, period_sec).select("pipeline", "window_start", F.lit(True).alias("__first"))
-    tagged = breaching(windows).join(starts, ["pipeline", "window_start"], "left")
+    tagged = window_flags(windows, period_sec)
     run = Window.partitionBy("pipeline").orderBy("window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = tagged.withColumn("alarm_at", F.max(F.when(F.col("__first"), F.col("window_start"))).over(run))
+    tagged = tagged.withColumn("alarm_at", F.max(F.when(F.col("starts"), F.col("window_start"))).over(run))
     w = F.window("event_ts", f"{period_sec} seconds")
     fails = failures(events).select("pipeline", w.start.alias("window_start"), "execution_id", "execution_name")
     joined = fails.join(tagged.select("pipeline", "window_start", "window_end", "alarm_at"), ["pipeline", "window_start"])

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.functions.params import DEFAULT_COHORT, Cohort, gender_label
+from cohortflow.functions.params import DEFAULT_COHORT, gender_label
 from cohortflow.operators import audit, monitor, quality
 from cohortflow.operators.cohort import relabel, select_cohort
 from cohortflow.operators.enrich import enrich

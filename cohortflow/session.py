@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -43,3 +43,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def run_token() -> str:
     """A short random token, used to give per-run catalog objects unique names."""
     return uuid.uuid4().hex[:10]
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared folder, its lineage cut.
+
+    Later uses read the saved rows instead of recomputing them, and a lost
+    executor does not force the whole plan to run again.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

@@ -25,6 +25,7 @@ from cohortflow.operators.quality import (
     EmptyCohortError,
     cohort_rules,
     enforce,
+    lookup_coverage,
 )
 from cohortflow.sources import catalog
 from cohortflow.sources.catalog import SchemaMismatchError
@@ -61,19 +62,26 @@ def curate_snapshot(
     day: "str | dt.date",
     cohort: Cohort = DEFAULT_COHORT,
     rows_per_file: int = ROWS_PER_FILE,
+    require_lookup_coverage: bool = False,
 ) -> RefreshResult:
     """Gate the cohort, then write its curated rows as the snapshot of ``day``.
 
     Raises :class:`EmptyCohortError` or :class:`DataQualityError` before any
     write. The gate's row count sizes the output files; the joined row count
-    is observed during the write itself.
+    is observed during the write itself. With ``require_lookup_coverage`` a
+    cohort row whose code finds no degree also fails the run (one more pass
+    over the cohort rows); by default such rows are kept with a NULL
+    description.
     """
     day = parse_day(day)
     selected = select_cohort(facts, cohort)
     report = enforce(selected, cohort_rules(cohort))
     filtered = int(report[0]["observed"])
     joined = Observation("joined")
-    out = enrich(relabel(selected, cohort.gender), lookup).observe(joined, F.count(F.lit(1)).alias("rows"))
+    enriched = enrich(relabel(selected, cohort.gender), lookup)
+    if require_lookup_coverage:
+        enforce(enriched, [lookup_coverage()])
+    out = enriched.observe(joined, F.count(F.lit(1)).alias("rows"))
     path = write_dated(out, root, day, files_for(filtered, rows_per_file))
     curated = facts.sparkSession.read.parquet(path).count()
     return RefreshResult(

@@ -171,3 +171,14 @@ def test_create_stores_location_and_properties_and_leaves_existing_tables(spark)
     assert not catalog.ensure_table(spark, ws.table, other.schema, ws.location)
     cols = [(r.column_name, r.data_type) for r in catalog.table_columns(spark, ws.table).collect()]
     assert cols == [("id", "bigint"), ("Name", "string"), ("m", "map<string,double>"), ("xs", "array<int>")]
+
+
+def test_optional_lookup_coverage_fails_before_writing(spark, scratch, small_dir):
+    facts, lookup = tables.assessments(spark, small_dir), tables.degrees(spark, small_dir)
+    only_phd = lookup.where("education_level = 7")
+    with pytest.raises(DataQualityError, match="description"):
+        curate_snapshot(facts, only_phd, scratch, "2026-01-15", DEFAULT_COHORT, require_lookup_coverage=True)
+    assert not glob.glob(f"{scratch}/year=*")
+    result = curate_snapshot(facts, only_phd, scratch, "2026-01-15", DEFAULT_COHORT)
+    assert read_dated(spark, scratch, "2026-01-15").where("description IS NULL").count() > 0
+    assert result.curated_rows == result.joined_rows

@@ -42,3 +42,39 @@ def test_file_reconciliation_shuffles_twice(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_lookup_over_the_broadcast_bound_is_joined_by_shuffle_with_the_same_rows(spark, small_dir):
+    from cohortflow.operators.enrich import enrich
+    from cohortflow.sources import tables
+    from tests.compare import same
+
+    facts, lookup = tables.assessments(spark, small_dir), tables.degrees(spark, small_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = enrich(facts, lookup, max_broadcast_rows=0)
+        plan = _plan(big)
+        small = enrich(facts, lookup)
+        assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+        assert "BroadcastExchange" in _plan(small)
+        assert same([tuple(r) for r in big.collect()], [tuple(r) for r in small.collect()]) is None
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_request_sets_over_the_bound_fall_back_to_a_shuffle_join(spark, small_dir):
+    from cohortflow.operators import requests as rq
+    from cohortflow.sources import tables
+
+    facts = tables.assessments(spark, small_dir).select("gender", "country", "age", "education_level", "raw_score")
+    sets = rq.parameter_sets(rq.resolve_parameters(tables.run_requests(spark, small_dir)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = rq.tag_cohorts(facts, sets, max_broadcast_rows=0)
+        broadcast = rq.tag_cohorts(facts, sets)
+        assert "BroadcastExchange" not in _plan(shuffled)
+        assert shuffled.count() == broadcast.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -4,6 +4,7 @@
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py backfill --raw DIR ... --date 2025-03-01 --date 2025-03-02
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py requests --raw DIR --out ROOT
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py report NAME --raw DIR --out URI
+    spark-submit --py-files cohortflow.zip cohortflow/__main__.py stream JOB --source DIR --out DIR --checkpoint DIR [--degrees DIR]
 
 ``--raw`` is the folder holding ``assessments.parquet``, ``degrees.parquet``,
 ``run_requests.parquet`` and ``run_events.parquet``. Cohort options default to
@@ -33,6 +34,16 @@ def _reports() -> dict:
     return found
 
 
+# Streaming jobs by command name; each processes what has landed and stops.
+STREAM_JOBS = {
+    "failure-windows": "failure_windows",
+    "alarm-transitions": "alarm_transitions",
+    "run-outcomes": "run_outcomes",
+    "raw-dedup": "raw_dedup",
+    "cohort-append": "cohort_append",
+}
+
+
 def _cohort(args) -> Cohort:
     return Cohort(
         gender=args.gender,
@@ -65,6 +76,12 @@ def main(argv: "list[str] | None" = None) -> int:
     p = sub.add_parser("requests")
     p.add_argument("--raw", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("stream")
+    p.add_argument("job", choices=sorted(STREAM_JOBS))
+    p.add_argument("--source", required=True, help="landing folder of Parquet files")
+    p.add_argument("--out", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--degrees", help="folder holding degrees.parquet (cohort-append only)")
     p = sub.add_parser("report")
     p.add_argument("name", choices=sorted(_reports()))
     p.add_argument("--raw", required=True)
@@ -90,6 +107,13 @@ def main(argv: "list[str] | None" = None) -> int:
         report = batch_refresh(tables.run_requests(spark, args.raw), tables.assessments(spark, args.raw),
                                tables.degrees(spark, args.raw), args.out)
         report.groupBy("outcome").count().show()
+    elif args.command == "stream":
+        from cohortflow.streaming import jobs
+
+        if args.job == "cohort-append":
+            jobs.cohort_append(spark, args.source, tables.degrees(spark, args.degrees), args.out, args.checkpoint)
+        else:
+            getattr(jobs, STREAM_JOBS[args.job])(spark, args.source, args.out, args.checkpoint)
     else:
         _reports()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)
     return 0

@@ -16,3 +16,14 @@ def test_refresh_command_publishes(spark, small_dir, scratch, capsys):
     out = capsys.readouterr().out
     assert '"published": ' in out
     assert spark.table(table).count() == spark.read.parquet(f"{scratch}/cur/year=2026/month=01/day=15").count()
+
+
+def test_stream_command_processes_the_landing_folder(spark, small_dir, scratch):
+    from cohortflow.sources import tables
+    from cohortflow.streaming import jobs
+
+    tables.run_events(spark, small_dir).coalesce(1).write.parquet(f"{scratch}/landing")
+    args = ["stream", "run-outcomes", "--source", f"{scratch}/landing", "--out", f"{scratch}/out",
+            "--checkpoint", f"{scratch}/ckpt"]
+    assert main(args) == 0
+    assert jobs.current_outcomes(spark, f"{scratch}/out").count() == tables.run_events(spark, small_dir).select("execution_id").distinct().count()

@@ -26,7 +26,7 @@ class Template:
 
     label: str
     text: str
-    share: float = 0.75
+    share: float = 0.65
     phrase: bool = False
 
 

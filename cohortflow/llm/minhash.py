@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair misses all bands less than once in 1,000.
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
+#: Texts of one bucket compared in one task, and elements looked at together.
+BLOCK_ROWS, COLUMNS = 300, 4096
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -145,6 +148,42 @@ def _verified(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(common >= SIMILARITY * either).select("a", "b")
 
 
+def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between different components among the rows of ``block``, one for each two components."""
+    parts = block["elements"].tolist()
+    size = np.array([len(part) for part in parts])
+    column = np.unique(np.concatenate(parts), return_inverse=True)[1]
+    shared = np.bincount(column) > 1
+    row, column = np.repeat(np.arange(len(parts)), size)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(parts), len(parts)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        held = np.zeros((len(parts), COLUMNS), np.float32)
+        held[row[part], column[part] - first] = 1
+        common += held @ held.T
+    component = np.unique(block["root"], return_inverse=True)[1]
+    a, b = np.nonzero((common >= SIMILARITY * (size[:, None] + size - common)) & (component[:, None] < component))
+    one = np.unique(component[a] * len(parts) + component[b], return_index=True)[1]
+    node = block["node"].to_numpy()
+    return pd.DataFrame({"a": node[a[one]], "b": node[b[one]]})
+
+
+def _links_across(members: DataFrame, elements: DataFrame) -> DataFrame:
+    """Links between texts of one ``band`` in different components.
+
+    Large buckets are split, and every two of their blocks meet in a task. Only links leave it.
+    """
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks"))
+    placed = (members.select("band", "node", "root").join(blocks, "band").join(elements, "node")
+              .select("band", "node", "root", "elements", own.alias("own"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+              .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "root", "elements"))
+    return placed.groupBy("band", "low", "high").applyInPandas(_links_in_block, "a long, b long").distinct()
+
+
 def _text_hash(text_col: str):
     return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
@@ -155,15 +194,18 @@ def text_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     sketches = saved(texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
                      .mapInArrow(_sketch, "node long, bands array<long>, elements array<int>"), "sketches")
     banded = sketches.select("node", F.size("elements").alias("n"), F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min(F.struct("node", "n")).alias("pivot"), F.max("node").alias("last"))
-    buckets = buckets.where(F.col("pivot.node") < F.col("last")).select("band", "pivot")
+    # Every band draws its own pivots, so a text meets many members of its group.
+    drawn = F.struct(F.xxhash64("node", "band").alias("order"), "node", "n")
+    buckets = banded.groupBy("band").agg(F.min(drawn).alias("pivot"), F.min("node").alias("low"), F.max("node").alias("high"))
+    buckets = buckets.where("low < high").select("band", "pivot")
     members = saved(banded.join(buckets, "band").select("band", "node", "n", "pivot").distinct(), "members")
 
     alike = lambda n, m: F.least(n, m) >= SIMILARITY * F.greatest(n, m)
-    starred = members.where((F.col("node") > F.col("pivot.node")) & alike(F.col("n"), F.col("pivot.n")))
+    starred = members.where((F.col("node") != F.col("pivot.node")) & alike(F.col("n"), F.col("pivot.n")))
     elements = saved(sketches.join(members.select("node").distinct(), "node", "left_semi")
                      .select("node", "elements").dropDuplicates(["node"]), "elements")
-    links = saved(_verified(starred.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct(), elements), "stars")
+    links = saved(_verified(starred.select(
+        F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b")).distinct(), elements), "stars")
 
     roots = components(links)
     placed = (members.join(roots, "node", "left")
@@ -171,11 +213,7 @@ def text_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     mixed_buckets = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     # The pivot has met all the others already.
     open_members = saved(placed.where("node <> pivot").join(mixed_buckets, "band", "left_semi"), "open")
-    left = open_members.select("band", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    right = open_members.select("band", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    across = (left.join(right, "band").where((F.col("root_a") < F.col("root_b")) & alike(F.col("n_a"), F.col("n_b")))
-              .select("a", "b").distinct())
-    more = saved(_verified(across, elements), "more-links")
+    more = saved(_links_across(open_members, elements), "more-links")
     return roots if more.isEmpty() else components(links.union(more))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import above, code_key, qcol, seconds_between, utc_date
-from cohortflow.operators.enrich import LOOKUP_KEY, is_small
+from cohortflow.operators.enrich import LOOKUP_KEY
 
 
 def _minimums(age: str = "age", score: str = "raw_score", score_name: str = "min_raw_score") -> list[Column]:
@@ -71,8 +71,6 @@ def coverage_gaps(cohort: DataFrame, lookup: DataFrame, lookup_key: str = "educa
     matches, and all NaN values form one group.
     """
     codes = lookup.select(qcol(lookup_key).alias(LOOKUP_KEY)).distinct()
-    if is_small(codes):
-        codes = F.broadcast(codes)
     uncovered = cohort.join(codes, code_key(cohort["education_level"]) == codes[LOOKUP_KEY], "left_anti")
     return uncovered.groupBy("education_level").agg(F.count(F.lit(1)).alias("rows"))
 

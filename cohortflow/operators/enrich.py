@@ -7,24 +7,14 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import code_key, qcol
 
-# Largest lookup, in rows, that is broadcast to every task. The degree lookup
-# has about ten rows; a lookup over this bound is joined by shuffle instead.
-MAX_BROADCAST_ROWS = 200_000
-
 LOOKUP_KEY = "__lookup_code"
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def enrich(
     df: DataFrame,
     lookup: DataFrame,
     key: str = "education_level",
     lookup_key: str = "education_level",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach the lookup's other columns to every row of ``df``.
 
@@ -33,14 +23,12 @@ def enrich(
     code listed twice yields two rows. The output holds the columns of ``df``
     in order, then the lookup's other columns.
 
-    The join key has few distinct values, so a shuffle join would send each
-    code's rows to one task. The lookup is therefore broadcast once its size
-    is checked; a lookup over the bound falls back to a shuffle join.
+    Spark chooses the join by the size of the lookup in bytes: one like the
+    degree table is broadcast, and a larger one is joined by a shuffle whose
+    crowded codes adaptive execution splits.
     """
     others = [c for c in lookup.columns if c != lookup_key]
     right = lookup.select(qcol(lookup_key).alias(LOOKUP_KEY), *[qcol(c) for c in others])
-    if is_small(right, max_broadcast_rows):
-        right = F.broadcast(right)
     joined = df.join(right, code_key(df[f"`{key}`"]) == right[LOOKUP_KEY], "left")
     return joined.select(*[df[f"`{c}`"] for c in df.columns], *[right[f"`{c}`"] for c in others])
 
@@ -63,8 +51,6 @@ def with_multiplicity(
     no match gives one.
     """
     counts = match_counts(lookup, lookup_key)
-    if is_small(counts):
-        counts = F.broadcast(counts)
     joined = df.join(counts, code_key(df[f"`{key}`"]) == counts[LOOKUP_KEY], "left")
     return joined.select(
         *[df[f"`{c}`"] for c in df.columns],

@@ -21,7 +21,10 @@ STEP_FAILED = ["FAILED", "TIMED_OUT"]
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id; copies are identical rows."""
+    """One row per event_id; copies are identical rows.
+
+    Only counts of events need it. Minimums, maximums and distinct counts are the same with copies.
+    """
     return events.dropDuplicates(["event_id"])
 
 
@@ -36,7 +39,7 @@ def is_terminal() -> Column:
 
 def run_outcomes(events: DataFrame) -> DataFrame:
     """One row per execution: names, start, end, outcome, attempts per step and last error."""
-    agg = distinct_events(events).groupBy("execution_id").agg(
+    agg = events.groupBy("execution_id").agg(
         F.max("pipeline").alias("pipeline"),
         F.max("execution_name").alias("execution_name"),
         F.max("execution_date").alias("execution_date"),
@@ -62,7 +65,7 @@ def run_outcomes(events: DataFrame) -> DataFrame:
 
 def step_attempts(events: DataFrame) -> DataFrame:
     """Per execution, step and attempt: pipeline and duration from STARTED to the finishing event."""
-    steps = distinct_events(events).where(F.col("step").isNotNull())
+    steps = events.where(F.col("step").isNotNull())
     agg = steps.groupBy("execution_id", "step", "attempt").agg(
         F.max("pipeline").alias("pipeline"),
         F.min(F.when(F.col("status") == "STARTED", F.col("event_ts"))).alias("started"),
@@ -91,7 +94,7 @@ def error_class(error: Column) -> Column:
 
 def error_classes(events: DataFrame) -> DataFrame:
     """Failed step attempts per pipeline, UTC month and error class."""
-    failed = distinct_events(events).where(F.col("step").isNotNull() & F.col("status").isin(STEP_FAILED))
+    failed = distinct_events(events.where(F.col("step").isNotNull() & F.col("status").isin(STEP_FAILED)))
     month = F.trunc(utc_date("event_ts"), "month")
     return failed.groupBy("pipeline", month.alias("month"), error_class(F.col("error")).alias("error_class")).agg(
         F.count(F.lit(1)).alias("failures")
@@ -100,7 +103,7 @@ def error_classes(events: DataFrame) -> DataFrame:
 
 def retry_effectiveness(events: DataFrame) -> DataFrame:
     """Per pipeline and step: failed first attempts, retries, recoveries and the recovery rate."""
-    steps = distinct_events(events).where(F.col("step").isNotNull())
+    steps = events.where(F.col("step").isNotNull())
     per = steps.groupBy("execution_id", "step").agg(
         F.max("pipeline").alias("pipeline"),
         F.max((F.col("attempt") == 1) & F.col("status").isin(STEP_FAILED)).alias("first_failed"),
@@ -118,7 +121,7 @@ def retry_effectiveness(events: DataFrame) -> DataFrame:
 
 def execution_outcomes(events: DataFrame) -> DataFrame:
     """Per execution: pipeline, execution_date, first event, outcome and its time."""
-    agg = distinct_events(events).groupBy("execution_id").agg(
+    agg = events.groupBy("execution_id").agg(
         F.max("pipeline").alias("pipeline"),
         F.max("execution_date").alias("execution_date"),
         F.max("request_id").alias("request_id"),
@@ -158,7 +161,7 @@ def publish_mismatches(events: DataFrame) -> DataFrame:
     """Executions whose published row count differs from the transform step's count."""
     ok = F.col("status") == "SUCCEEDED"
     has = F.col("records").isNotNull()
-    agg = distinct_events(events).groupBy("execution_id").agg(
+    agg = events.groupBy("execution_id").agg(
         F.max("pipeline").alias("pipeline"),
         latest(F.col("records"), (F.col("step") == "transform") & ok & has).alias("__t"),
         latest(F.col("records"), (F.col("step") == "publish") & ok & has).alias("__p"),
@@ -188,7 +191,7 @@ def daily_summary(events: DataFrame) -> DataFrame:
 def request_fulfilment(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Per distinct request: executions started, delay to the first event and the outcome."""
     reqs = requests.dropDuplicates(["request_id"]).select("request_id", "pipeline", "trigger", "received_at")
-    ev = distinct_events(events).where(F.col("request_id").isNotNull())
+    ev = events.where(F.col("request_id").isNotNull())
     bad = F.col("step").isNull() & F.col("status").isin("FAILED", "ABORTED")
     per = ev.groupBy("request_id").agg(
         F.countDistinct("execution_id").alias("executions"),
@@ -219,7 +222,7 @@ def missing_days(events: DataFrame, start, end) -> DataFrame:
     per_date = ex.groupBy("pipeline", "execution_date").agg(
         F.count(F.lit(1)).alias("__n"), F.max("any_success").alias("__ok")
     )
-    pipelines = ex.select("pipeline").distinct()
+    pipelines = events.select("pipeline").distinct()
     grid = pipelines.select(
         "pipeline", F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("missing_date")
     ).withColumn("execution_date", F.col("missing_date").cast("string"))

@@ -2,11 +2,10 @@
 
 ``failure_windows``, ``alarm_transitions`` and ``run_outcomes`` read run
 events; ``cohort_append`` and ``raw_dedup`` read raw results. The event-time
-aggregations keep no event-time watermark, so an event arriving days late
-still updates its window or execution. Copies of an event share an event_id
-and an arrival time; they are dropped with a watermark on ``ingested_at``,
-which only grows because events stream in arrival order, so that state stays
-bounded.
+aggregations keep no watermark, so an event still updates its window or
+execution however late it arrives and in whatever order files land. Failures
+are counted, so their event_ids are kept to drop copies; that state grows with
+the number of failures. An execution's summary is the same with copies.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ RUN_EVENTS_DDL = (
     "error STRING, records BIGINT"
 )
 
-# How far arrival times may go backwards between files of the stream.
-ARRIVAL_SLACK = "2 days"
+
+WINDOWS_DDL = "pipeline STRING, window_start TIMESTAMP, window_end TIMESTAMP, failures BIGINT, breaching BOOLEAN"
 
 
 def landing_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,15 +40,10 @@ def landing_stream(spark: SparkSession, path: str, schema: str, files_per_batch:
     return stream.select(*ddl_columns(schema))
 
 
-def distinct_arrivals(events: DataFrame) -> DataFrame:
-    """Drop copies of an event (same event_id and arrival time) with bounded state."""
-    return events.withWatermark("ingested_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def _window_counts(events: DataFrame, period_sec: int) -> DataFrame:
     failures = events.where(F.col("step").isNull() & (F.col("status") == "FAILED"))
     w = F.window("event_ts", f"{period_sec} seconds")
-    counted = distinct_arrivals(failures).groupBy("pipeline", w.alias("w")).agg(F.count(F.lit(1)).alias("failures"))
+    counted = failures.dropDuplicates(["event_id"]).groupBy("pipeline", w.alias("w")).agg(F.count(F.lit(1)).alias("failures"))
     return counted.select(
         "pipeline",
         F.col("w.start").alias("window_start"),
@@ -104,17 +98,20 @@ def alarm_transitions(spark: SparkSession, source: str, out: str, checkpoint: st
 def current_transitions(spark: SparkSession, out: str) -> DataFrame:
     """For each pipeline, the transitions written by the last batch that touched it.
 
-    A batch that touched no pipeline writes no transitions.
+    A batch that touched no pipeline writes no transitions, so before the first
+    failure there are none.
     """
     touched = spark.read.parquet(f"{out}/touched")
     last = touched.groupBy("pipeline").agg(F.max("batch").alias("batch"))
+    if last.isEmpty():
+        return monitor.transitions(spark.createDataFrame([], WINDOWS_DDL), monitor.PERIOD_SEC)
     changes = spark.read.parquet(f"{out}/transitions")
     return changes.join(last, ["pipeline", "batch"]).drop("batch")
 
 
 def run_outcomes(spark: SparkSession, source: str, out: str, checkpoint: str):
     """Keep each execution's summary up to date as its events arrive."""
-    events = distinct_arrivals(landing_stream(spark, source, RUN_EVENTS_DDL))
+    events = landing_stream(spark, source, RUN_EVENTS_DDL)
     agg = events.groupBy("execution_id").agg(
         F.max("pipeline").alias("pipeline"),
         F.max("execution_name").alias("execution_name"),

@@ -44,37 +44,45 @@ def test_file_reconciliation_shuffles_twice(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_lookup_over_the_broadcast_bound_is_joined_by_shuffle_with_the_same_rows(spark, small_dir):
-    from cohortflow.operators.enrich import enrich
-    from cohortflow.sources import tables
-    from tests.compare import same
-
-    facts, lookup = tables.assessments(spark, small_dir), tables.degrees(spark, small_dir)
+def _broadcast_and_shuffled(spark, build):
+    """Rows of the same join as Spark plans it for a small side and for one over its byte threshold."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = enrich(facts, lookup, max_broadcast_rows=0)
-        plan = _plan(big)
-        small = enrich(facts, lookup)
-        assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+        small = build()
         assert "BroadcastExchange" in _plan(small)
-        assert same([tuple(r) for r in big.collect()], [tuple(r) for r in small.collect()]) is None
+        rows = [tuple(r) for r in small.collect()]
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        large = build()
+        assert "BroadcastExchange" not in _plan(large) and "SortMergeJoin" in _plan(large)
+        return rows, [tuple(r) for r in large.collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_request_sets_over_the_bound_fall_back_to_a_shuffle_join(spark, small_dir):
+def test_lookup_join_follows_the_size_of_the_lookup_with_the_same_rows(spark, small_dir):
+    from cohortflow.operators.enrich import enrich
+    from cohortflow.sources import tables
+    from tests.compare import same
+
+    facts, lookup = tables.assessments(spark, small_dir), tables.degrees(spark, small_dir)
+    assert same(*_broadcast_and_shuffled(spark, lambda: enrich(facts, lookup))) is None
+
+
+def test_request_sets_join_follows_their_size_with_the_same_rows(spark, small_dir):
     from cohortflow.operators import requests as rq
     from cohortflow.sources import tables
+    from tests.compare import same
 
     facts = tables.assessments(spark, small_dir).select("gender", "country", "age", "education_level", "raw_score")
     sets = rq.parameter_sets(rq.resolve_parameters(tables.run_requests(spark, small_dir)))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        shuffled = rq.tag_cohorts(facts, sets, max_broadcast_rows=0)
-        broadcast = rq.tag_cohorts(facts, sets)
-        assert "BroadcastExchange" not in _plan(shuffled)
-        assert shuffled.count() == broadcast.count()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert same(*_broadcast_and_shuffled(spark, lambda: rq.tag_cohorts(facts, sets))) is None
+
+
+def test_events_are_shuffled_once_for_execution_summaries(spark, small_dir):
+    from cohortflow.operators import runs
+    from cohortflow.sources import tables
+
+    events = tables.run_events(spark, small_dir)
+    for summary in (runs.run_outcomes, runs.publish_mismatches, runs.execution_outcomes):
+        assert _plan(summary(events)).count("Exchange hashpartitioning") == 1

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.operators import monitor
+from cohortflow.operators import monitor, runs
 from cohortflow.operators.dedup import latest_per_key
 from cohortflow.plans.refresh import curate
 from cohortflow.sources import tables
@@ -74,3 +74,18 @@ def test_raw_dedup_restart(spark, scratch, small_dir):
     early, late = _halves(raw, "loaded_at")
     _run_twice(lambda s, o, c: jobs.raw_dedup(spark, s, o, c), scratch, early, late)
     _equal(jobs.current_records(spark, f"{scratch}/out"), latest_per_key(raw))
+
+
+def test_older_events_may_land_last(spark, scratch, events):
+    early, late = _halves(events, "ingested_at")
+    for name, run in (("windows", jobs.failure_windows), ("alarms", jobs.alarm_transitions), ("runs", jobs.run_outcomes)):
+        _run_twice(lambda s, o, c: run(spark, s, o, c), f"{scratch}/{name}", late, early)
+    _equal(jobs.current_windows(spark, f"{scratch}/windows/out"), monitor.failure_windows(events))
+    _equal(jobs.current_transitions(spark, f"{scratch}/alarms/out"), monitor.transitions(monitor.failure_windows(events)))
+    _equal(jobs.current_outcomes(spark, f"{scratch}/runs/out"), runs.run_outcomes(events))
+
+
+def test_no_transitions_before_the_first_failure(spark, scratch, events):
+    quiet = events.where("status <> 'FAILED'")
+    _run_twice(lambda s, o, c: jobs.alarm_transitions(spark, s, o, c), scratch, quiet, quiet)
+    assert jobs.current_transitions(spark, f"{scratch}/out").count() == 0

@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
         for batch in batches:
             for row in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(row, TEXTS)
-                ids, offsets = tokenizer.encode(part.column("text").to_pylist())
+                ids, offsets = tokenizer.encode(part.column("text"))
                 out = []
                 for i, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                     document = np.append(ids[begin:end], np.uint32(END_ID)).astype("<u4").tobytes()

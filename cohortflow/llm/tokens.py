@@ -6,6 +6,8 @@ import json
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Different words, and different parts of words, remembered by one worker process before it starts afresh.
@@ -14,8 +16,10 @@ MAX_WORDS = 1_000_000
 CALL_PARTS = 200
 #: Separators of ``str.split`` that the tokenizer does not treat as white space.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
-#: Below this character, lower case and composition need no context.
-_PLAIN_BELOW = "ɐ"
+#: Finds characters whose lower case or composition may depend on their neighbours.
+_NEEDS_CONTEXT = regex.compile("[^\\x00-\u024f]").search
+#: Ends each word where many are split into parts at once.
+_END = "\n"
 
 
 class _Ragged:
@@ -31,9 +35,9 @@ class _Ragged:
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
-    def take(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``keys`` end to end, and the offsets between them."""
-        which = np.fromiter(map(self.at.__getitem__, keys), np.int64, len(keys))
+    def take(self, keys: list[str], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``keys[i]`` for every ``i`` in ``order`` end to end, and the offsets between them."""
+        which = np.fromiter(map(self.at.__getitem__, keys), np.int64, len(keys))[order]
         start, length = self.ends[which], self.ends[which + 1] - self.ends[which]
         offsets = np.append(0, np.cumsum(length))
         return self.ids[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)], offsets
@@ -55,10 +59,14 @@ class WordTokenizer:
         vocabulary = described["model"]["vocab"]
         self._closes = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self._split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|" + _END).findall
         # A text with one of these is encoded as a whole.
         self._apart = (*_NOT_SPACE, *{token["content"][:2] for token in described["added_tokens"]})
+        self._forget()
+
+    def _forget(self) -> None:
         self._words, self._parts = _Ragged(), _Ragged()
+        self._parts.add([_END], np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def _learn_parts(self, parts: list[str]) -> None:
         calls = [" ".join(parts[i:i + CALL_PARTS]) for i in range(0, len(parts), CALL_PARTS)]
@@ -66,36 +74,44 @@ class WordTokenizer:
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
         self._parts.add(parts, ids, np.diff(np.flatnonzero(self._closes[ids]), prepend=-1))
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w.isascii() or max(w) < _PLAIN_BELOW]
-        others = [w for w in words if not (w.isascii() or max(w) < _PLAIN_BELOW)]
-        if plain:
-            split = [self._split(w.lower()) for w in plain]
-            flat = [part for parts in split for part in parts]
-            if new := [part for part in dict.fromkeys(flat) if part not in self._parts.at]:
-                self._learn_parts(new)
-            ids, offsets = self._parts.take(flat)
-            self._words.add(plain, ids, np.diff(offsets[np.append(0, np.cumsum([len(parts) for parts in split]))]))
-        if others:
-            self._learn_whole(others)
+    def _learn_plain(self, words: list[str]) -> None:
+        parts = pa.array(self._split((_END.join(words) + _END).lower()), pa.large_string()).dictionary_encode()
+        keys, order = parts.dictionary.to_pylist(), parts.indices.to_numpy()
+        if new := [part for part in keys if part not in self._parts.at]:
+            self._learn_parts(new)
+        ids, offsets = self._parts.take(keys, order)
+        self._words.add(words, ids, np.diff(offsets[np.flatnonzero(order == keys.index(_END))], prepend=0))
 
     def _learn_whole(self, texts: list[str]) -> None:
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self._words.add(texts, np.fromiter((i for ids in encoded for i in ids), np.uint32), np.array([len(ids) for ids in encoded]))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _split_texts(self, texts: pa.Array) -> tuple[pa.Array, set[str]]:
+        """The words of each text, and the texts that stay whole because their parts depend on each other."""
+        words = pc.utf8_split_whitespace(texts)
+        apart = pc.match_substring(texts, self._apart[0])
+        for mark in self._apart[1:]:
+            apart = pc.or_(apart, pc.match_substring(texts, mark))
+        if not pc.any(apart).as_py():
+            return words, set()
+        alone = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+        return pc.if_else(apart, alone, words), set(texts.filter(apart).to_pylist())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the offsets of each text's ids. A null text has none."""
         if max(len(self._words.at), len(self._parts.at)) > MAX_WORDS:
-            self._words, self._parts = _Ragged(), _Ragged()
-        whole = {t for t in texts if t and any(c in t for c in self._apart)}
-        if unseen := [t for t in whole if t not in self._words.at]:
-            self._learn_whole(unseen)
-        split = [[] if not t else [t] if t in whole else t.split() for t in texts]
-        flat = [w for words in split for w in words]
-        if new := [w for w in set(flat) if w not in self._words.at]:
-            self._learn(new)
-        ids, offsets = self._words.take(flat)
-        return ids, offsets[np.append(0, np.cumsum([len(words) for words in split]))]
+            self._forget()
+        split, whole = self._split_texts(pc.fill_null(texts.cast(pa.large_string()), ""))
+        words = split.flatten().dictionary_encode()
+        keys = words.dictionary.to_pylist()
+        new = [word for word in keys if word not in self._words.at]
+        in_context = [word for word in new if word in whole or _NEEDS_CONTEXT(word)]
+        if in_context:
+            self._learn_whole(in_context)
+        if len(in_context) < len(new):
+            self._learn_plain([word for word in new if word not in self._words.at])
+        ids, offsets = self._words.take(keys, words.indices.to_numpy())
+        return ids, offsets[np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
 
 
 @lru_cache(maxsize=2)

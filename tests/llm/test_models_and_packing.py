@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cohortflow.llm.language_id import identify_languages, keep_languages
@@ -22,7 +23,7 @@ TEXTS = [None, "", "It's a test, isn't it?", "<|endoftext|> in the text", "\x1c
 def test_words_encode_like_whole_texts(definition):
     whole = Tokenizer.from_str(definition)
     for _ in range(2):
-        ids, at = WordTokenizer(definition).encode(TEXTS)
+        ids, at = WordTokenizer(definition).encode(pa.array(TEXTS))
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [
             whole.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 

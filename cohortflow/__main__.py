@@ -7,13 +7,15 @@
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py stream JOB --source DIR --out DIR --checkpoint DIR [--degrees DIR]
 
 ``--raw`` is the folder holding ``assessments.parquet``, ``degrees.parquet``,
-``run_requests.parquet`` and ``run_events.parquet``. Cohort options default to
-the scheduled run's parameters.
+``run_requests.parquet`` and ``run_events.parquet``. With ``--format csv``, a refresh
+reads the landing files ``assessments.csv`` and ``degrees.csv`` instead. Cohort options
+default to the scheduled run's parameters, and the date of a refresh to today in UTC.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
@@ -71,7 +73,8 @@ def main(argv: "list[str] | None" = None) -> int:
         p.add_argument("--curated", required=True)
         p.add_argument("--table", required=True)
         p.add_argument("--location", required=True)
-        p.add_argument("--date", action="append", required=True)
+        p.add_argument("--date", action="append", required=name == "backfill")
+        p.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         cohort_options(p)
     p = sub.add_parser("requests")
     p.add_argument("--raw", required=True)
@@ -92,11 +95,17 @@ def main(argv: "list[str] | None" = None) -> int:
 
     from cohortflow.plans import refresh
     from cohortflow.sources import tables
+    from cohortflow.sources.csv import read_csv
 
     spark = SparkSession.builder.appName(f"cohortflow-{args.command}").getOrCreate()
     if args.command in ("refresh", "backfill"):
-        facts, lookup = tables.assessments(spark, args.raw), tables.degrees(spark, args.raw)
-        days = args.date if args.command == "backfill" else args.date[-1:]
+        if args.format == "csv":
+            facts = read_csv(spark, f"{args.raw}/assessments.csv")
+            lookup = read_csv(spark, f"{args.raw}/degrees.csv", tables.DEGREES_DDL)
+        else:
+            facts, lookup = tables.assessments(spark, args.raw), tables.degrees(spark, args.raw)
+        dates = args.date or [dt.datetime.now(dt.timezone.utc).date().isoformat()]
+        days = dates if args.command == "backfill" else dates[-1:]
         results = refresh.backfill(spark, facts, lookup, args.curated, args.table, args.location, days, _cohort(args))
         for r in results:
             print(json.dumps({"execution_date": r.execution_date.isoformat(), "filtered": r.filtered_rows,

@@ -1,6 +1,11 @@
 """The command line runs a report and a daily refresh against the session."""
 
+import datetime as dt
+import json
+
 from cohortflow.__main__ import main
+from cohortflow.sources import tables
+from cohortflow.sources.csv import WRITE_OPTIONS
 
 
 def test_report_command_writes_parquet(spark, small_dir, scratch):
@@ -18,8 +23,22 @@ def test_refresh_command_publishes(spark, small_dir, scratch, capsys):
     assert spark.table(table).count() == spark.read.parquet(f"{scratch}/cur/year=2026/month=01/day=15").count()
 
 
+def test_refresh_from_landing_csv_defaults_to_today(spark, small_dir, scratch, capsys):
+    for name in ("assessments", "degrees"):
+        tables.read_table(spark, small_dir, name).write.options(**WRITE_OPTIONS).csv(f"{scratch}/{name}.csv")
+    published = {}
+    for form, raw in (("parquet", small_dir), ("csv", scratch)):
+        table = f"cli_tests.from_{form}"
+        before = dt.datetime.now(dt.timezone.utc).date().isoformat()
+        assert main(["refresh", "--raw", str(raw), "--format", form, "--curated", f"{scratch}/cur-{form}", "--table", table,
+                     "--location", f"{scratch}/pub-{form}"]) == 0
+        after = dt.datetime.now(dt.timezone.utc).date().isoformat()
+        assert before <= json.loads(capsys.readouterr().out.splitlines()[-1])["execution_date"] <= after
+        published[form] = sorted(map(repr, spark.table(table).select("record_id", "loaded_at", "age", "notes", "description").collect()))
+    assert published["csv"] and published["csv"] == published["parquet"]
+
+
 def test_stream_command_processes_the_landing_folder(spark, small_dir, scratch):
-    from cohortflow.sources import tables
     from cohortflow.streaming import jobs
 
     tables.run_events(spark, small_dir).coalesce(1).write.parquet(f"{scratch}/landing")

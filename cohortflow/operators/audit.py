@@ -151,14 +151,13 @@ def late_arrivals(df: DataFrame, lag_hours: float = 72.0) -> DataFrame:
 def file_reconciliation(df: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Per landing file: rows, distinct records, repeated rows and first/last load time.
 
-    Repeated rows are found by grouping on every column, where NULL equals
-    NULL and NaN equals NaN. The rows are hash-partitioned once on (file,
-    record): that partitioning already clusters every whole row and every
-    (file, record) pair, so both groupings run without another shuffle, and
+    Rows of a file that agree in ``record_id`` and ``loaded_at`` are copies of
+    each other, so only these three columns are read and shuffled. The rows are
+    hash-partitioned once on (file, record), which also clusters the copies, so
     even one huge file is spread over all tasks by its record ids.
     """
-    clustered = df.repartition(qcol(file_column), qcol("record_id"))
-    whole = clustered.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    keys = [qcol(file_column), qcol("record_id"), qcol("loaded_at")]
+    whole = df.select(*keys).repartition(*keys[:2]).groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
     return whole.groupBy(qcol(file_column).alias(file_column)).agg(
         F.sum("__copies").alias("rows"),
         F.countDistinct("record_id").alias("distinct_records"),
@@ -214,16 +213,17 @@ def parameter_sweep(df: DataFrame, genders, age_mins, score_mins, country: str =
     """Cohort sizes over a grid of gender, age and score thresholds, in one scan.
 
     Each grid point is a conditional count inside a single aggregate, so the
-    input is read once and no row is copied per grid point.
+    input is read once and no row is copied per grid point. The conditions that
+    all points share filter the scan.
     """
-    base = (qcol("country") == F.lit(country)) & above("education_level", education_min)
+    df = df.where((qcol("country") == F.lit(country)) & qcol("gender").isin(list(genders)) & above("education_level", education_min))
     points = [(g, float(a), float(s)) for g in genders for a in age_mins for s in score_mins]
     counts = [
         F.struct(
             F.lit(g).alias("filter_gender"),
             F.lit(a).alias("age_min"),
             F.lit(s).alias("raw_score_min"),
-            F.count_if(base & (qcol("gender") == F.lit(g)) & above("age", a) & above("raw_score", s)).alias("records"),
+            F.count_if((qcol("gender") == F.lit(g)) & above("age", a) & above("raw_score", s)).alias("records"),
         )
         for g, a, s in points
     ]

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import code_key, utc_date
-from cohortflow.functions.params import DEFAULT_COHORT, Cohort
+from cohortflow.functions.params import DEFAULT_COHORT, Cohort, gender_label
 from cohortflow.operators import audit, dedup, quality
-from cohortflow.operators.cohort import cohort_condition, relabel, select_cohort
+from cohortflow.operators.cohort import cohort_condition, select_cohort
 from cohortflow.operators.enrich import enrich, with_multiplicity
 from cohortflow.plans.refresh import curate
 from cohortflow.sources import tables
@@ -52,12 +52,10 @@ COHORT_SELECT_SQL = f"SELECT * FROM assessments WHERE {COHORT_SQL}"
 
 def gender_relabel(spark: SparkSession, data_dir: str, codes: "tuple[str, ...]" = ("f", "nb")) -> DataFrame:
     """Every raw row once per code, with that code replaced by its display label."""
-    raw = tables.assessments(spark, data_dir).select("record_id", "loaded_at", "gender")
-    runs = [relabel(raw, code).select(F.lit(code).alias("code"), "record_id", "loaded_at", "gender") for code in codes]
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r)
-    return out
+    labels = F.array(*[F.struct(F.lit(c).alias("code"), F.lit(gender_label(c)).alias("label")) for c in codes])
+    raw = tables.assessments(spark, data_dir).select("record_id", "loaded_at", "gender", F.explode(labels).alias("run"))
+    gender = F.when(F.col("gender") == F.col("run.code"), F.col("run.label")).otherwise(F.col("gender"))
+    return raw.select("run.code", "record_id", "loaded_at", gender.alias("gender"))
 
 
 GENDER_RELABEL_SQL = """
@@ -318,7 +316,8 @@ def quality_non_empty(spark: SparkSession, data_dir: str, other_country: str = "
     sizes = [
         F.struct(F.lit(c.country).alias("country"), F.count_if(cohort_condition(c)).alias("rows")) for c in runs
     ]
-    return raw.agg(F.array(*sizes).alias("runs")).select(F.inline("runs")).withColumn("passed", F.col("rows") > 0)
+    either = raw.where((F.col("gender") == DEFAULT_COHORT.gender) & F.col("country").isin([c.country for c in runs]))
+    return either.agg(F.array(*sizes).alias("runs")).select(F.inline("runs")).withColumn("passed", F.col("rows") > 0)
 
 
 QUALITY_NON_EMPTY_SQL = f"""

@@ -42,6 +42,17 @@ def test_file_reconciliation_shuffles_twice(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("Exchange hashpartitioning") == 2
+    assert "ReadSchema: struct<record_id:bigint,loaded_at:timestamp,source_file:string>" in plan
+
+
+@pytest.mark.parametrize("report", [cohort_reports.cohort_parameter_sweep, cohort_reports.quality_non_empty])
+def test_shared_cohort_conditions_reach_the_scan(spark, small_dir, report):
+    pushed = _plan(report(spark, small_dir)).split("PushedFilters: ")[1].split("]")[0]
+    assert "gender" in pushed and "country" in pushed
+
+
+def test_relabelling_reads_the_table_once(spark, small_dir):
+    assert _plan(cohort_reports.gender_relabel(spark, small_dir)).count("FileScan") == 1
 
 
 def _broadcast_and_shuffled(spark, build):

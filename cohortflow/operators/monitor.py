@@ -49,33 +49,28 @@ def breaching(windows: DataFrame) -> DataFrame:
     return windows.where("breaching").select("pipeline", "window_start", "window_end")
 
 
-def window_flags(windows: DataFrame, period_sec: int = PERIOD_SEC, carry: "list[str] | None" = None) -> DataFrame:
+def window_flags(windows: DataFrame, period_sec: int = PERIOD_SEC) -> DataFrame:
     """Breaching windows with ``starts`` (previous window does not breach) and ``ends`` (next does not).
 
     Each breaching window sends one row to itself and a marker to each
     neighbour; one aggregation on (pipeline, window_start) then tells every
     window whether its neighbours breach. No join is needed, and the work is
-    spread by window, not by pipeline. Columns named in ``carry`` travel with
-    the window's own row.
+    spread by window, not by pipeline.
     """
-    carry = carry or []
-    b = windows.where("breaching")
-    none = [F.lit(None).cast(b.schema[c].dataType).alias(c) for c in carry]
     cells = F.explode(
         F.array(
-            F.struct(F.col("window_start").alias("at"), F.lit(0).alias("kind"), *[F.col(c) for c in carry]),
-            F.struct(_shift("window_start", period_sec).alias("at"), F.lit(1).alias("kind"), *none),
-            F.struct(_shift("window_start", -period_sec).alias("at"), F.lit(2).alias("kind"), *none),
+            F.struct(F.col("window_start").alias("at"), F.lit(0).alias("kind")),
+            F.struct(_shift("window_start", period_sec).alias("at"), F.lit(1).alias("kind")),
+            F.struct(_shift("window_start", -period_sec).alias("at"), F.lit(2).alias("kind")),
         )
     )
-    marks = b.select("pipeline", cells.alias("c")).select(
-        "pipeline", F.col("c.at").alias("window_start"), F.col("c.kind").alias("kind"), *[F.col(f"c.{c}") for c in carry]
+    marks = windows.where("breaching").select("pipeline", cells.alias("c")).select(
+        "pipeline", F.col("c.at").alias("window_start"), F.col("c.kind").alias("kind")
     )
     flags = marks.groupBy("pipeline", "window_start").agg(
         F.max(F.col("kind") == 0).alias("present"),
         F.max(F.col("kind") == 1).alias("after_breach"),
         F.max(F.col("kind") == 2).alias("before_breach"),
-        *[F.first(c, ignorenulls=True).alias(c) for c in carry],
     )
     return flags.where("present").select(
         "pipeline",
@@ -83,7 +78,6 @@ def window_flags(windows: DataFrame, period_sec: int = PERIOD_SEC, carry: "list[
         _shift("window_start", period_sec).alias("window_end"),
         (~F.col("after_breach")).alias("starts"),
         (~F.col("before_breach")).alias("ends"),
-        *carry,
     )
 
 
@@ -122,34 +116,23 @@ def episodes(events: DataFrame, period_sec: int = PERIOD_SEC, threshold: int = T
 
     Columns: pipeline, alarm_at (start of the first window), ok_at (end of the
     last), failed_executions (distinct execution_id among its failures) and
-    execution_names (their distinct names, sorted). Each window carries the
-    set of its failed executions, so the failures are read once. Breaching
-    windows are tagged with their episode's start by a running maximum over
-    the pipeline's breaching windows; their number is bounded by the length
-    of the period divided by the window length, not by the number of events.
+    execution_names (their distinct names, sorted). Breaching windows are tagged
+    with their episode's start by a running maximum over the pipeline's
+    breaching windows. Only their times take part in that, so the rows ordered
+    in one task are bounded by the length of the period, not by the number of
+    failures. The failures then join their window.
     """
-    w = F.window("event_ts", f"{period_sec} seconds")
-    per_window = failures(events).groupBy("pipeline", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("failures"),
-        F.collect_set(F.struct("execution_id", "execution_name")).alias("execs"),
-    )
-    windows = per_window.select(
-        "pipeline",
-        F.col("w.start").alias("window_start"),
-        (F.col("failures") >= threshold).alias("breaching"),
-        "execs",
-    )
-    tagged = window_flags(windows, period_sec, carry=["execs"])
+    windows = window_flags(failure_windows(events, period_sec, threshold), period_sec)
     run = Window.partitionBy("pipeline").orderBy("window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = tagged.withColumn("alarm_at", F.max(F.when(F.col("starts"), F.col("window_start"))).over(run))
-    per_episode = tagged.groupBy("pipeline", "alarm_at").agg(
-        F.max("window_end").alias("ok_at"),
-        F.array_distinct(F.flatten(F.collect_list("execs"))).alias("execs"),
+    tagged = windows.select(
+        "pipeline", "window_start", "window_end", F.max(F.when(F.col("starts"), F.col("window_start"))).over(run).alias("alarm_at")
     )
-    return per_episode.select(
-        "pipeline",
-        "alarm_at",
-        "ok_at",
-        F.size(F.array_distinct(F.transform("execs", lambda x: x["execution_id"]))).cast("bigint").alias("failed_executions"),
-        F.array_sort(F.array_distinct(F.transform("execs", lambda x: x["execution_name"]))).alias("execution_names"),
+    # Copies of an event name the same execution, so they need not be removed here.
+    failed = events.where(F.col("step").isNull() & (F.col("status") == "FAILED")).select(
+        "pipeline", F.window("event_ts", f"{period_sec} seconds")["start"].alias("window_start"), "execution_id", "execution_name"
+    ).distinct()
+    return failed.join(tagged, ["pipeline", "window_start"]).groupBy("pipeline", "alarm_at").agg(
+        F.max("window_end").alias("ok_at"),
+        F.count_distinct("execution_id").alias("failed_executions"),
+        F.array_sort(F.collect_set("execution_name")).alias("execution_names"),
     )

@@ -33,8 +33,10 @@ MARK_SCHEMA = "after_us BIGINT, upto_us BIGINT, rows BIGINT"
 def _marks(spark: SparkSession, out_root: str) -> "DataFrame | None":
     try:
         return spark.read.schema(MARK_SCHEMA).parquet(f"{out_root}/marks")
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def current_mark(spark: SparkSession, out_root: str) -> "int | None":

@@ -242,20 +242,24 @@ RESOLVE_RUN_PARAMETERS_SQL = r"""
 WITH r AS (SELECT DISTINCT request_id, received_at, pipeline, payload FROM run_requests),
 o AS (SELECT *, coalesce(json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', false) AS obj FROM r),
 p AS (SELECT *, CASE WHEN obj THEN payload END AS js FROM o),
-x AS (SELECT request_id, pipeline, obj,
-  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterGender') THEN json_extract_string(js, '$.filterGender') ELSE 'f' END END AS filter_gender,
-  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterAgeMin') THEN json_extract_string(js, '$.filterAgeMin') ELSE '30' END END AS filter_age_min,
-  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterCountry') THEN json_extract_string(js, '$.filterCountry') ELSE 'US' END END AS filter_country,
-  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterEducationMin') THEN json_extract_string(js, '$.filterEducationMin') ELSE '6' END END AS filter_education_min,
-  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.filterRawScoreMin') THEN json_extract_string(js, '$.filterRawScoreMin') ELSE '300' END END AS filter_raw_score_min,
-  CASE WHEN obj THEN CASE WHEN json_exists(js, '$.executionDate') THEN json_extract_string(js, '$.executionDate')
-       ELSE strftime(CAST(make_timestamp(epoch_us(received_at)) AS DATE), '%Y-%m-%d') END END AS execution_date
-  FROM p),
+k AS (SELECT request_id, js, unnest(['filterGender', 'filterAgeMin', 'filterCountry', 'filterEducationMin', 'filterRawScoreMin', 'executionDate']) AS k FROM p WHERE obj),
+t AS (SELECT request_id, k, json_type(js, '$.' || k) AS kind, json_extract_string(js, '$.' || k) AS v FROM k WHERE json_exists(js, '$.' || k)),
+v AS (SELECT request_id, k, CASE kind WHEN 'NULL' THEN 'None' WHEN 'BOOLEAN' THEN upper(v[1]) || v[2:]
+                                      WHEN 'DOUBLE' THEN CAST(CAST(v AS DOUBLE) AS VARCHAR) ELSE v END AS v FROM t),
+g AS (SELECT request_id, map_from_entries(list((k, v))) AS m FROM v GROUP BY request_id),
+x AS (SELECT p.request_id, pipeline, obj,
+  CASE WHEN obj THEN coalesce(m['filterGender'], 'f') END AS filter_gender,
+  CASE WHEN obj THEN coalesce(m['filterAgeMin'], '30') END AS filter_age_min,
+  CASE WHEN obj THEN coalesce(m['filterCountry'], 'US') END AS filter_country,
+  CASE WHEN obj THEN coalesce(m['filterEducationMin'], '6') END AS filter_education_min,
+  CASE WHEN obj THEN coalesce(m['filterRawScoreMin'], '300') END AS filter_raw_score_min,
+  CASE WHEN obj THEN coalesce(m['executionDate'], strftime(CAST(make_timestamp(epoch_us(received_at)) AS DATE), '%Y-%m-%d')) END AS execution_date
+  FROM p LEFT JOIN g USING (request_id)),
 y AS (SELECT *, CASE
     WHEN NOT obj THEN 'payload'
-    WHEN NOT (regexp_full_match(coalesce(filter_age_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-          AND regexp_full_match(coalesce(filter_education_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-          AND regexp_full_match(coalesce(filter_raw_score_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) THEN 'threshold'
+    WHEN NOT (regexp_full_match(coalesce(filter_age_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND regexp_full_match(coalesce(filter_education_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND regexp_full_match(coalesce(filter_raw_score_min, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'threshold'
     WHEN NOT coalesce(regexp_full_match(execution_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
           AND strftime(try_strptime(execution_date, '%Y-%m-%d'), '%Y-%m-%d') = execution_date, false) THEN 'date'
   END AS reason FROM x)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 HOST_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: A mined rule must hold this share of the labelled URLs, and this share of the URLs with its tokens.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.005, 0.9
+#: Tasks over which the URLs of one token combination are spread when they get their verdict.
+SPREAD = 32
 #: Verdict for URLs that no rule fits.
 DEFAULT = "allow"
 
@@ -91,8 +93,10 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         .select("tokens", F.explode("tokens").alias("token")).join(F.broadcast(index), "token")
         .where(F.size(F.array_except("best.tokens", "tokens")) == 0)
         .groupBy("tokens").agg(F.max("best").alias("best"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     )
-    return parts.join(looked_up, "tokens", "left").select(
+    spread = parts.withColumn("part", F.pmod(F.xxhash64("id", "path"), F.lit(SPREAD)).cast("int"))
+    return spread.join(looked_up, ["tokens", "part"], "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("given.rule").alias("rule"),
         F.coalesce("given.verdict", "best.verdict", F.lit(DEFAULT)).alias("verdict"),
         F.when(F.col("given").isNotNull(), 1.0).otherwise(F.col("best.confidence")).alias("confidence"))

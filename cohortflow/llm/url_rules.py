@@ -8,7 +8,12 @@ found through an index from token to rule, not by trying each rule on each URL.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +21,10 @@ from pyspark.sql import functions as F
 HOST_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: A mined rule must hold this share of the labelled URLs, and this share of the URLs with its tokens.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.005, 0.9
-#: Tasks over which the URLs of one token combination are spread when they get their verdict.
-SPREAD = 32
+#: Most tokens in a mined rule. A URL may have any number of tokens, so this bounds its combinations.
+RULE_TOKENS = 6
+#: Token combinations whose verdict one worker process remembers.
+REMEMBERED = 100_000
 #: Verdict for URLs that no rule fits.
 DEFAULT = "allow"
 
@@ -33,6 +40,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def url_query(url: Column) -> Column:
+    """What follows the first ``?`` after the host, up to ``#`` or the end."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+
+
 def host_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...] = HOST_RULES) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``, or null."""
     decided = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -42,35 +54,93 @@ def host_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...
     return decided
 
 
-def url_tokens(host: Column, path: Column) -> Column:
-    """At most six tokens: top-level domain, domain, first label of the host, first folders, file ending.
+class Rule(NamedTuple):
+    """URLs with all of ``tokens`` get ``verdict``; ``support`` is the share of the labelled URLs that have both."""
 
-    As a URL has few tokens, it has few combinations, which bounds the number of frequent ones.
-    """
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
+    confidence: float
+    support: float
+    tokens: tuple[str, ...]
+    verdict: str
+
+
+def url_tokens(host: Column, path: Column, query: Column) -> Column:
+    """Top-level domain, domain, every other label of the host, every folder, the first one also as such, file
+    ending and every word of the query."""
+    labels, folders = F.split(host, r"\."), F.filter(F.split(path, "/"), lambda x: x != "")
     named = lambda name, value: F.when(F.length(value) > 0, F.concat(F.lit(name), value))
+    each = lambda name, values: F.transform(values, lambda x: named(name, x))
     n = F.size(labels)
-    tokens = F.array(
+    single = F.array(
         named("tld=", F.get(labels, n - 1)),
         named("domain=", F.when(n > 1, F.concat_ws(".", F.get(labels, n - 2), F.get(labels, n - 1)))),
-        named("label=", F.when(n > 2, F.get(labels, F.lit(0)))),
-        named("folder=", F.get(folders, F.lit(1))),
-        named("second=", F.regexp_extract(F.coalesce(F.get(folders, F.lit(2)), F.lit("")), "^[^0-9]+$", 0)),
+        named("first=", F.get(folders, F.lit(0))),
         named("ending=", F.regexp_extract(path, r"\.([a-z]+)$", 1)))
-    return F.array_compact(tokens)
+    return F.array_distinct(F.array_compact(F.concat(
+        single, each("label=", F.slice(labels, F.lit(1), n - 1)), each("folder=", folders),
+        each("query=", F.split(query, "[&;=+]|%20")))))
+
+
+def _frequent_tokens(labelled: DataFrame, least: float) -> list[str]:
+    """Tokens that at least ``least`` URLs of one verdict have, the rarest first."""
+    counts = labelled.select(F.explode("tokens").alias("token"), "verdict").groupBy("token", "verdict").count()
+    tokens = counts.groupBy("token").agg(F.sum("count").alias("urls"), F.max("count").alias("most")).where(F.col("most") >= least)
+    return [r["token"] for r in sorted(tokens.collect(), key=lambda r: (r["urls"], r["token"]))]
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules from rows of ``tokens`` and ``verdict``: ``tokens``, ``verdict``, ``confidence`` and ``support``.
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[Rule]:
+    """Rules from rows of ``tokens`` and ``verdict``, with up to ``RULE_TOKENS`` tokens.
 
-    There are at most 2^6 / ``min_support`` of them.
+    Combinations grow by one token at a time, from rare tokens to common ones, as long as they are frequent. Two
+    kinds are left out because a shorter rule says the same of more URLs: those that extend a rule without
+    exceptions, and those whose last token all URLs with the others have.
     """
-    verdict = F.concat(F.lit("verdict="), "verdict")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
-        labelled.select(F.array_append("tokens", verdict).alias("items")))
-    return (model.associationRules.where(F.element_at("consequent", 1).startswith("verdict="))
-            .select(F.array_sort("antecedent").alias("tokens"), F.substring_index(F.element_at("consequent", 1), "=", -1).alias("verdict"),
-                    "confidence", "support"))
+    total = labelled.count()
+    least = max(min_support * total, 1)
+    names = _frequent_tokens(labelled, least)
+    number = {token: i for i, token in enumerate(names)}
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [sorted(number[t] for t in tokens if t in number) for tokens in batch.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(known, pa.list_(pa.int32())), batch.column("verdict")], ["rest", "verdict"])
+
+    # ``rest`` holds the tokens that may still join ``tokens``, and ``within`` counts the URLs that have ``tokens``.
+    left = (labelled.select("tokens", "verdict").mapInArrow(numbered, "rest array<int>, verdict string")
+            .groupBy("rest", "verdict").agg(F.count("*").alias("urls"))
+            .select(F.array().cast("array<int>").alias("tokens"), F.lit(total + 1).alias("within"), "rest", "verdict", "urls").checkpoint())
+    rules = []
+    for _ in range(RULE_TOKENS):
+        grown = left.select("*", F.posexplode("rest").alias("at", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"), "within",
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "verdict", "urls")
+        found = (grown.groupBy("tokens", "within", "verdict").agg(F.sum("urls").alias("urls"))
+                 .groupBy("tokens", "within").agg(F.sum("urls").alias("urls"), F.max(F.struct("urls", "verdict")).alias("best"))
+                 .where((F.col("best.urls") >= least) & (F.col("urls") < F.col("within"))).checkpoint())
+        rules += [Rule(r["best"]["urls"] / r["urls"], r["best"]["urls"] / total, tuple(names[i] for i in r["tokens"]), r["best"]["verdict"])
+                  for r in found.where(F.col("best.urls") >= min_confidence * F.col("urls")).collect()]
+        growing = found.where(F.col("best.urls") < F.col("urls")).select("tokens", F.col("urls").alias("within"))
+        if growing.isEmpty():
+            break
+        left = (grown.drop("within").where(F.size("rest") > 0).join(F.broadcast(growing), "tokens")
+                .groupBy("tokens", "within", "rest", "verdict").agg(F.sum("urls").alias("urls")).checkpoint())
+    return rules
+
+
+def best_rule(rules: list[Rule]) -> Callable[[list[str]], Rule | None]:
+    """Finds the most reliable rule, then the best supported one, whose tokens are all among those of a URL."""
+    ordered = sorted(rules, key=lambda r: (-r.confidence, -r.support, -len(r.tokens), r.tokens))
+    index = defaultdict(list)
+    for place, rule in enumerate(ordered):
+        index[rule.tokens[0]].append((place, frozenset(rule.tokens)))
+    used = frozenset(token for rule in rules for token in rule.tokens)
+
+    @lru_cache(REMEMBERED)
+    def find(tokens: frozenset[str]) -> Rule | None:
+        fitting = (next((place for place, needed in index.get(token, ()) if needed <= tokens), None) for token in tokens)
+        place = min((place for place in fitting if place is not None), default=None)
+        return None if place is None else ordered[place]
+
+    return lambda tokens: find(used.intersection(tokens))
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -81,22 +151,26 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     A null URL, or one without ``://``, has an empty host and path and gets the default verdict. Repeated
     rows are each judged. Other columns are ignored. An empty table gives an empty result.
     """
-    parts = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    parts = parts.withColumn("given", host_rule(F.col("host"), F.col("path"), rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = mine_rules(parts.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict"))).checkpoint()
-
-    # URLs with the same tokens share their verdict, so each combination is looked up once.
-    index = mined.select(F.element_at("tokens", 1).alias("token"), F.struct(
-        "confidence", "support", F.size("tokens").alias("size"), "tokens", "verdict").alias("best"))
-    looked_up = (
-        parts.where("given is null").select("tokens").distinct()
-        .select("tokens", F.explode("tokens").alias("token")).join(F.broadcast(index), "token")
-        .where(F.size(F.array_except("best.tokens", "tokens")) == 0)
-        .groupBy("tokens").agg(F.max("best").alias("best"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    )
-    spread = parts.withColumn("part", F.pmod(F.xxhash64("id", "path"), F.lit(SPREAD)).cast("int"))
-    return spread.join(looked_up, ["tokens", "part"], "left").select(
+    url = F.col(url_col)
+    parts = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query"))
+    parts = parts.select("id", "host", "path", host_rule(F.col("host"), F.col("path"), rules).alias("given"),
+                         url_tokens(F.col("host"), F.col("path"), F.col("query")).alias("tokens"))
+    mined = mine_rules(parts.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict")))
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = best_rule(mined)
+        for batch in batches:
+            best = [None if tokens is None else find(tokens) for tokens in batch.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array([r and r.verdict for r in best], pa.string()), pa.array([r and r.confidence for r in best], pa.float64())],
+                ["id", "host", "path", "given", "verdict", "confidence"])
+
+    # Only URLs that no given rule decides need their tokens.
+    open_urls = parts.withColumn("tokens", F.when(F.col("given").isNull(), F.col("tokens")))
+    kind = parts.schema["id"].dataType.simpleString()
+    found = open_urls.mapInArrow(
+        judged, f"id {kind}, host string, path string, given struct<rule:string,verdict:string>, verdict string, confidence double")
+    return found.select(
         F.col("id").alias(id_col), "host", "path", F.col("given.rule").alias("rule"),
-        F.coalesce("given.verdict", "best.verdict", F.lit(DEFAULT)).alias("verdict"),
-        F.when(F.col("given").isNotNull(), 1.0).otherwise(F.col("best.confidence")).alias("confidence"))
+        F.coalesce("given.verdict", "verdict", F.lit(DEFAULT)).alias("verdict"),
+        F.when(F.col("given").isNotNull(), 1.0).otherwise(F.col("confidence")).alias("confidence"))

@@ -109,3 +109,15 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
         ("example.com", "/de/1", "example.com/de/", "block"), ("x.org", "/fr/2", "org/fr/", "allow"), ("net", "", None, "allow"), ("xnet", "/en/", None, "allow")]
     assert rows[len(urls) - 1].rule is None and rows[len(urls) - 1].verdict == "block"
     assert judge_urls(pages.where("false")).count() == 0
+
+
+def test_every_part_of_a_url_can_decide(spark):
+    # Made-up sites: only the part named in each pair tells blocked URLs from allowed ones.
+    pairs = [("www.{}.example{}/", "pills", "news"), ("www.site.example{1}/a/b/{0}/c", "casino", "library"), ("www.site.example{1}/a?x=1&ref={0}", "spam", "feed")]
+    for form, bad, good in pairs:
+        urls = [f"http://{form.format(word, end)}" for word, end in ((bad, ".com"), (good, ".org")) for _ in range(20)]
+        urls += [f"http://{form.format(word, '.info')}" for word in (bad, good, "other")]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        rows = {r.page_id: r for r in judge_urls(pages, rules=(("com", "/", "block"), ("org", "/", "allow"))).collect()}
+        assert [(rows[i].rule, rows[i].verdict, rows[i].confidence) for i in (40, 41, 42)] == [
+            (None, "block", 1.0), (None, "allow", 1.0), (None, "allow", None)]

@@ -2,17 +2,15 @@
 
 Only documents longer than a sequence are cut. Each sequence is filled greedily with the longest pieces that
 fit. If room is left, its smallest piece makes way for two unpacked ones that fill the larger gap more
-tightly. The packer sees lengths only, in groups of a bounded number of pieces, so its memory does not
-grow with the corpus; a group wastes at most about one sequence more than a single large one would.
+tightly. Pieces are packed in groups of a bounded size, so memory does not grow with the corpus; a group
+wastes at most about one sequence more than a single large one would.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +21,8 @@ from cohortflow.llm.tokens import word_tokenizer
 SEQUENCE_TOKENS = 2048
 #: Follows the ids of every document.
 END_ID = 0
-#: Pieces packed together in one task.
-GROUP_PIECES = 50_000
+#: Pieces, and tokens on average, packed together in one task.
+GROUP_PIECES, GROUP_TOKENS = 50_000, 8_000_000
 #: Documents tokenized at once.
 TEXTS = 500
 
@@ -90,7 +88,10 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The pieces of every document: ``piece`` from 0, ``start``, ``length`` and ``ids_crc32``."""
+    """The pieces of every document: ``piece`` from 0, ``start``, ``length`` and ``ids``.
+
+    The ids of a piece are unsigned little-endian numbers of two bytes each if all of them fit, else of four.
+    """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
@@ -98,40 +99,58 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
             for row in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(row, TEXTS)
                 ids, offsets = tokenizer.encode(part.column("text"))
-                out = []
+                out, cuts = [], []
                 for i, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                    document = np.append(ids[begin:end], np.uint32(END_ID)).astype("<u4").tobytes()
-                    for k, start in enumerate(range(0, len(document) // 4, SEQUENCE_TOKENS)):
-                        cut = document[4 * start:4 * (start + SEQUENCE_TOKENS)]
-                        out.append((i, k, start, len(cut) // 4, zlib.crc32(cut)))
-                at, piece, start, length, crc = (np.array(x, np.int64) for x in zip(*out))
+                    document = np.append(ids[begin:end], np.uint32(END_ID))
+                    for k, start in enumerate(range(0, len(document), SEQUENCE_TOKENS)):
+                        cut = document[start:start + SEQUENCE_TOKENS]
+                        out.append((i, k, start, len(cut)))
+                        cuts.append(cut.astype("<u2" if cut.max() < 1 << 16 else "<u4").tobytes())
+                at, piece, start, length = (np.array(x, np.int64) for x in zip(*out))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                     pa.array(crc)], ["id", "piece", "start", "length", "ids_crc32"])
+                     pa.array(cuts, pa.binary())], ["id", "piece", "start", "length", "ids"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(pieces, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    return source.mapInArrow(pieces, f"id {kind}, piece int, start long, length long, ids binary")
+
+
+def filled_sequences(group: pa.Table) -> pa.Table:
+    """The pieces of one group put together: ``sequence_id``, ``ids`` and ``pieces`` of every sequence."""
+    sequence, offset = best_two_fit(group["length"].to_numpy(), SEQUENCE_TOKENS)
+    order = np.lexsort((offset, sequence))
+    placed = group.append_column("offset", pa.array(offset)).take(pa.array(order)).combine_chunks()
+    length = placed["length"].to_numpy()
+    ids = np.concatenate([np.frombuffer(cut, f"<u{len(cut) // n}").astype("<u4") for cut, n in zip(placed["ids"].to_pylist(), length.tolist())])
+    first = np.append(np.flatnonzero(np.diff(sequence[order], prepend=-1)), len(order)).astype(np.int32)
+    ends = (4 * np.append(0, np.cumsum(length))[first]).astype(np.int32)
+    names = ["id", "piece", "start", "length", "offset"]
+    pieces = pa.StructArray.from_arrays([placed[name].combine_chunks() for name in names], names)
+    number = group["packed_in"][0].as_py() * (1 << 32) + np.arange(len(first) - 1)
+    return pa.table({
+        "sequence_id": pa.array(number),
+        "ids": pa.Array.from_buffers(pa.binary(), len(number), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
+        "pieces": pa.ListArray.from_arrays(pa.array(first), pieces)})
 
 
 def pack_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Sequences of at most 2048 tokens that hold every document of ``docs`` once.
 
-    ``definition`` is the content of a tokenizer file (see ``tokens``). Returns one row per piece: the id,
-    ``piece`` (from 0), ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (of the ids as
-    little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset`` (the place in the sequence,
-    without gaps). A null or empty text is one piece with the end id alone. Repeated rows are packed as often
-    as they come. Other columns are ignored. An empty table gives an empty result.
+    ``definition`` is the content of a tokenizer file (see ``tokens``). Returns one row per sequence:
+    ``sequence_id``, ``ids`` (its tokens as little-endian unsigned 32-bit numbers) and ``pieces``, which tells
+    in order what the sequence holds: the ``id`` of the document, ``piece`` (from 0), ``start`` (ids of the
+    document before it), ``length`` and ``offset`` (the place in the sequence, without gaps). A null or empty
+    text is one piece with the end id alone. Repeated rows are packed as often as they come. Other columns are
+    ignored. An empty table gives an empty result.
     """
     pieces = saved(token_pieces(docs, definition, id_col, text_col), "pieces")
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-
-    def packed(group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = best_two_fit(group["length"].to_numpy(), SEQUENCE_TOKENS)
-        return group.assign(sequence_id=group["packed_in"] * (1 << 32) + sequence, offset=offset).drop(columns="packed_in")
+    size = pieces.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()
+    groups = max(1, -(-size["pieces"] // GROUP_PIECES), -(-size["tokens"] // GROUP_TOKENS))
 
     # Pieces are dealt out in turn, so groups are equally large whatever the ids are.
     dealt = pieces.withColumn("packed_in", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
     kind = pieces.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return dealt.groupBy("packed_in").applyInPandas(packed, schema).withColumnRenamed("id", id_col)
+    return dealt.groupBy("packed_in").applyInArrow(
+        filled_sequences,
+        f"sequence_id long, ids binary, pieces array<struct<id:{kind},piece:int,start:long,length:long,offset:long>>")

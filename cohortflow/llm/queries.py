@@ -70,8 +70,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in training sequences."""
-    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_definition())
+    """The place of every document in training sequences, with a checksum of its ids there."""
+    return piece_places(pack_documents(_table(spark, data_dir, "documents"), tokenizer_definition()))
+
+
+def piece_places(sequences: DataFrame) -> DataFrame:
+    """One row per piece of the packed ``sequences``, with ``ids_crc32`` in place of the ids."""
+    ids = lambda p: F.substring("ids", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int"))
+    pieces = F.transform("pieces", lambda p: F.struct(
+        p["id"].alias("doc_id"), p["piece"].alias("piece"), p["start"].alias("start"), p["length"].alias("length"),
+        F.crc32(ids(p)).alias("ids_crc32"), p["offset"].alias("offset")))
+    return sequences.select("sequence_id", F.inline(pieces)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

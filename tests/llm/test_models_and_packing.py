@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from cohortflow.llm.language_id import identify_languages, keep_languages
 from cohortflow.llm.packing import best_two_fit, pack_documents
 from cohortflow.llm.quality_model import grade_documents
+from cohortflow.llm.queries import piece_places
 from cohortflow.llm.token_files import count_tokens
 from cohortflow.llm.tokens import WordTokenizer
 from cohortflow.llm.url_rules import judge_urls
@@ -30,7 +31,8 @@ def test_words_encode_like_whole_texts(definition):
 
 def test_packed_pieces_hold_every_document(make_docs, definition):
     whole = Tokenizer.from_str(definition)
-    rows = pack_documents(make_docs(TEXTS), definition).collect()
+    packed = pack_documents(make_docs(TEXTS), definition).checkpoint()
+    rows = piece_places(packed).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         documents[r.doc_id].append(r)
@@ -46,6 +48,14 @@ def test_packed_pieces_hold_every_document(make_docs, definition):
             assert offset == end
             end += length
         assert end <= 2048
+    found = defaultdict(list)
+    for row in packed.collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == sum(p.length for p in row.pieces)
+        for p in row.pieces:
+            found[p.id].append((p.start, ids[p.offset:p.offset + p.length]))
+    assert {i: [t for _, cut in sorted(cuts) for t in cut] for i, cuts in found.items()} == {
+        i: [*whole.encode(text or "", add_special_tokens=False).ids, 0] for i, text in enumerate(TEXTS)}
     assert pack_documents(make_docs(TEXTS).where("false"), definition).count() == 0
 
 

@@ -173,14 +173,17 @@ def document_probabilities(net: Network, data: np.ndarray, offsets: np.ndarray)
 
 
 def training_passages(docs: DataFrame, lang_col: str, text_col: str, usable: Column) -> list[tuple[bytes, str]]:
-    """One passage from a sample of documents of each language, chosen by a hash of the text."""
+    """One passage from each of a sample of different texts per language, chosen by a hash of the text.
+
+    Copies count once, so a text that comes often neither crowds out the others nor enlarges the sample.
+    """
     labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = labelled.groupBy("lang").count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).withColumn("hash", F.xxhash64("text"))
+    counts = labelled.select("lang", "hash").distinct().groupBy("lang").count()
+    draw = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.char_length("text") - 4 * STRETCH, F.lit(1))).cast("int") + 1
     chosen = labelled.join(F.broadcast(counts), "lang").where(draw * F.col("count") < PASSAGES)
-    rows = chosen.select("lang", F.substring("text", start, F.lit(4 * STRETCH)).alias("passage")).collect()
+    rows = chosen.select("lang", "hash", F.substring("text", start, F.lit(4 * STRETCH)).alias("passage")).distinct().collect()
     return [(r["passage"].encode(), r["lang"]) for r in rows if r["passage"].strip()]
 
 

@@ -7,9 +7,10 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortflow.llm.language_id import identify_languages, keep_languages
+from cohortflow.llm.language_id import identify_languages, keep_languages, training_passages
 from cohortflow.llm.packing import best_two_fit, pack_documents
 from cohortflow.llm.quality_model import grade_documents
 from cohortflow.llm.queries import piece_places
@@ -94,6 +95,13 @@ def test_languages_of_unseen_texts(make_docs):
     assert identify_languages(docs.where("false")).count() == 0
 
 
+def test_copies_of_a_text_teach_once(make_docs):
+    # Made-up texts: one of them makes up nearly all rows of its language.
+    texts = ["kato mika"] * 4000 + [f"tomi {i}" for i in range(30)]
+    passages = training_passages(make_docs(texts, langs=["xx"] * len(texts)), "lang", "text", F.lit(True))
+    assert sorted(passages) == sorted((text.encode(), "xx") for text in set(texts))
+
+
 def test_grades_of_unrated_texts(spark, make_docs):
     rng = random.Random(1)
     grades = [rng.choice([0, 1, 2, 2, 2]) for _ in range(900)]

@@ -27,9 +27,9 @@ SIMILARITY = 0.9
 SAMPLE_ROWS, ROUNDS = 20_000, 8
 #: Parts of a vector with a code each, and codes per part.
 PARTS, CODES = 8, 64
-#: A list is searched if the plane halfway between its centre and the nearest one is at most this far away.
-#: A vector 0.45 away (cosine 0.9) in a random direction crosses by 0.06 on average, and seldom by more than this.
-MARGIN = 0.25
+#: A list is searched if the plane halfway between its centre and the nearest one is at most this far away: the
+#: distance of two unit vectors that are just similar enough. A link across the plane is never longer, so none is lost.
+MARGIN = (2 - 2 * SIMILARITY) ** 0.5
 #: Most vectors in one block of a list.
 BLOCK_ROWS = 4_000
 

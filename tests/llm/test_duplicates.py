@@ -8,7 +8,7 @@ import numpy as np
 
 from cohortflow.llm.components import components
 from cohortflow.llm.minhash import drop_near_duplicates, near_duplicates
-from cohortflow.llm.vector_dedup import link_vectors
+from cohortflow.llm.vector_dedup import Quantizer, link_vectors
 
 
 def lowest(nodes, links):
@@ -69,3 +69,11 @@ def test_vectors_link_by_cosine(spark):
     assert {(r.vec_id, r.n_links, r.component_id) for r in found if r.vec_id < 900} == links
     assert all((r.n_links, r.component_id, r.kept) == (0, r.vec_id, True) for r in found if r.vec_id >= 900)
     assert link_vectors(table.where("false")).count() == 0
+
+
+def test_links_along_the_line_between_centres_are_searched():
+    # The vectors are 25.8 degrees apart (cosine 0.9003), nearly all of it on one side of the halfway plane.
+    angles = np.radians([20, 45.8])
+    lists = Quantizer(np.eye(2), [])
+    own, searched = lists.near_lists(np.stack([np.cos(angles), np.sin(angles)], axis=1))
+    assert own.tolist() == [0, 1] and searched[0, 1]

@@ -11,13 +11,17 @@ from cohortflow.llm.language_id import identify_languages
 from cohortflow.llm.license_scan import scan_licenses
 from cohortflow.llm.minhash import near_duplicates
 from cohortflow.llm.packing import pack_documents
+from cohortflow.llm.pivot_clusters import cluster_vectors
 from cohortflow.llm.quality_model import grade_documents
 from cohortflow.llm.quality_rules import judge_quality
+from cohortflow.llm.resampling import resample
 from cohortflow.llm.source_mix import mix_sources, with_sizes
 from cohortflow.llm.storage import saved
 from cohortflow.llm.tokens import read_definition
 from cohortflow.llm.url_rules import judge_urls
 from cohortflow.llm.vector_dedup import link_vectors
+from cohortflow.llm.warc import read_records, write_archives
+from cohortflow.session import run_dir
 
 #: Tokenizer file in the folder that ``TOKENIZER_DIR`` names.
 TOKENIZER = "word_bpe_49k.json"
@@ -92,3 +96,23 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl every page's URL."""
     return judge_urls(_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back from WARC archives that hold equal payloads once."""
+    pages = _table(spark, data_dir, "pages")
+    records = read_records(write_archives(pages, run_dir(spark, "warc")))
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("record_id").try_cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").try_cast(kind).alias("refers_to"))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the documents drawn by it."""
+    drawn = resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with sums over clusters to compare runs by."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"))

@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 RANGES = 1000
 
 
-def count_before(rows: DataFrame, group: Sequence[str], value: str, ties: Sequence[str | Column] = (),
-                 weight: str | None = None, ranges: int = RANGES) -> DataFrame:
-    """``rows`` with ``before``: how many rows of its ``group`` come before each one, by ``value`` and then ``ties``.
+def in_ranges(rows: DataFrame, value: str, ranges: int = RANGES) -> DataFrame:
+    """``rows`` with ``_range``: a number that rises with ``value``, with about equally many rows for each.
 
-    With ``weight``, the sum of that column over those rows. ``value`` is numeric; NULLs come first and NaN last.
-    The values are cut into ranges that hold about equally many rows, so only totals per range are put in
-    order across a whole group. Rows that are equal in all order columns may come in any order. ``rows`` is read
-    more than once, so save it beforehand if it is costly.
+    NULL has no number. NaN has the highest.
     """
     number = F.col(value).cast("double")
     cuts = rows.where(~F.isnan(number)).agg(
@@ -27,8 +23,19 @@ def count_before(rows: DataFrame, group: Sequence[str], value: str, ties: Sequen
     infinite = float("inf")
     splits = [-infinite, *sorted({0.0, *(x for x in cuts if abs(x) < infinite)}), infinite]
     cut = Bucketizer(splits=splits, inputCol="_number", outputCol="_range", handleInvalid="keep")
-    placed = cut.transform(rows.withColumn("_number", number)).drop("_number")
+    return cut.transform(rows.withColumn("_number", number)).drop("_number")
 
+
+def count_before(rows: DataFrame, group: Sequence[str], value: str, ties: Sequence[str | Column] = (),
+                 weight: str | None = None, ranges: int = RANGES) -> DataFrame:
+    """``rows`` with ``before``: how many rows of its ``group`` come before each one, by ``value`` and then ``ties``.
+
+    With ``weight``, the sum of that column over those rows. ``value`` is numeric; NULLs come first and NaN last.
+    The values are cut into ranges that hold about equally many rows, so only totals per range are put in
+    order across a whole group. Rows that are equal in all order columns may come in any order. ``rows`` is read
+    more than once, so save it beforehand if it is costly.
+    """
+    placed = in_ranges(rows, value, ranges)
     amount = F.lit(1) if weight is None else F.col(weight)
     keys = [*group, "_range"]
     totals = placed.groupBy(*keys).agg(F.sum(amount).alias("_total"))

@@ -9,7 +9,7 @@ grouping by execution is evenly spread; "latest" values are maxima of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import seconds_between, utc_date
@@ -76,6 +76,34 @@ def step_attempts(events: DataFrame) -> DataFrame:
     )
 
 
+DAY_US = 86_400_000_000
+
+
+def concurrent_runs(events: DataFrame, allowed: int = 1) -> DataFrame:
+    """Per pipeline, step and UTC day: how many attempts ran at once, when first, and seconds with more than ``allowed``.
+
+    An attempt runs from its start up to, not including, its end, and counts on every day it touches. Starts
+    and ends of one instant are summed first, so attempts that only touch do not overlap. A running total over
+    the instants of a day then gives the number at work after each; a task orders one day of one pipeline and step.
+    """
+    start, end = F.unix_micros("started"), F.unix_micros("finished")
+    attempts = step_attempts(events.where("attempt is not null and execution_id is not null")).where("finished > started")
+    first, last = F.floor(start / DAY_US), F.floor((end - 1) / DAY_US)
+    days = attempts.select("pipeline", "step", start.alias("start"), end.alias("end"), F.explode(F.sequence(first, last)).alias("day"))
+    midnight = F.col("day") * DAY_US
+    ends = F.array(F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.least("end", midnight + DAY_US).alias("at"), F.lit(-1).alias("change")))
+    changes = days.select("pipeline", "step", "day", F.inline(ends)).groupBy("pipeline", "step", "day", "at").agg(F.sum("change").alias("change"))
+    in_day = Window.partitionBy("pipeline", "step", "day").orderBy("at")
+    running = changes.select(
+        "pipeline", "step", "day", "at", F.sum("change").over(in_day).alias("running"), F.lead("at").over(in_day).alias("until"))
+    most = F.max(F.struct(F.col("running"), (-F.col("at")).alias("earliest")))
+    over = F.coalesce(F.sum(F.when(F.col("running") > allowed, F.col("until") - F.col("at"))), F.lit(0)) / 1_000_000
+    return running.groupBy("pipeline", "step", "day").agg(most.alias("most"), over.alias("over_limit_sec")).select(
+        "pipeline", "step", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("most.running").alias("peak"),
+        F.timestamp_micros(-F.col("most.earliest")).alias("peak_at"), "over_limit_sec")
+
+
 def duration_stats(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per pipeline and step: exact attempt count and approximate p50 and p95 durations."""
     q = F.percentile_approx("duration_sec", [0.5, 0.95], accuracy)

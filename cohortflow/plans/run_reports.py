@@ -275,3 +275,28 @@ SELECT res.request_id, res.pipeline, r.received_at, res.reason,
        EXISTS (SELECT 1 FROM run_events e WHERE e.request_id = res.request_id) AS has_execution
 FROM res JOIN r USING (request_id) WHERE NOT res.valid
 """
+
+
+def concurrent_step_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline, step and day: the most attempts that ran at once, and how long more than one did."""
+    return runs.concurrent_runs(tables.run_events(spark, data_dir))
+
+
+# Between two neighbouring instants the number of attempts at work stays the same.
+CONCURRENT_STEP_RUNS_SQL = """
+WITH a AS (
+  SELECT max(pipeline) AS pipeline, step, min(epoch_us(event_ts)) FILTER (status = 'STARTED') AS s,
+         min(epoch_us(event_ts)) FILTER (status IN ('SUCCEEDED', 'FAILED', 'TIMED_OUT')) AS e
+  FROM run_events WHERE step IS NOT NULL AND attempt IS NOT NULL GROUP BY execution_id, step, attempt),
+d AS (
+  SELECT pipeline, step, day, greatest(s, day * 86400000000) AS s, least(e, (day + 1) * 86400000000) AS e
+  FROM (SELECT *, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS day FROM a WHERE s < e)),
+p AS (SELECT DISTINCT pipeline, step, day, unnest([s, e]) AS us FROM d),
+n AS (
+  SELECT p.*, lead(us) OVER (PARTITION BY p.pipeline, p.step, p.day ORDER BY us) AS next_us,
+         (SELECT count(*) FROM d WHERE d.pipeline = p.pipeline AND d.step = p.step AND d.day = p.day AND d.s <= us AND us < d.e) AS running
+  FROM p)
+SELECT pipeline, step, CAST(make_timestamp(day * 86400000000) AS DATE) AS day, max(running) AS peak,
+       make_timestamp(CAST(-max((running, -us))[2] AS BIGINT)) AS peak_at, coalesce(sum(next_us - us) FILTER (running > 1), 0) / 1e6 AS over_limit_sec
+FROM n GROUP BY pipeline, step, day
+"""

@@ -24,8 +24,9 @@ from cohortflow.plans.cohort_reports import CURATED_SQL
 from cohortflow.functions.params import DEFAULT_COHORT, Cohort
 from cohortflow.operators.dedup import latest_per_key
 from cohortflow.plans.refresh import curate
-from cohortflow.session import run_dir, run_token
-from cohortflow.sources import catalog, tables
+from cohortflow.session import run_dir
+from cohortflow.sources import tables
+from cohortflow.sources.ranged import create_ranged, read_ranged, update_ranged
 
 MARK_SCHEMA = "after_us BIGINT, upto_us BIGINT, rows BIGINT"
 
@@ -101,30 +102,18 @@ def incremental_curate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_increments(spark, root)
 
 
-def merge_latest(
-    spark: SparkSession,
-    batch: DataFrame,
-    lookup: DataFrame,
-    table: str,
-    location: str,
-    cohort: Cohort = DEFAULT_COHORT,
-) -> int:
-    """Merge the latest version of each record in ``batch`` into ``table``.
+def merge_latest(spark: SparkSession, batch: DataFrame, lookup: DataFrame, path: str, cohort: Cohort = DEFAULT_COHORT) -> None:
+    """Merge the latest version of each record in ``batch`` into the table at ``path``.
 
     Batches arrive in loaded_at order. A record in the batch loses its old
     rows; its latest version is added back, relabelled and enriched, when it
-    is in the cohort. The new content is staged and swapped in by
-    :func:`catalog.refresh_table`, so readers never see a half-merged table.
-    Returns the table's row count.
+    is in the cohort. Only the ranges of record ids that the batch touches are
+    rewritten (see :mod:`cohortflow.sources.ranged`).
     """
-    latest = latest_per_key(batch)
-    incoming = curate(latest, lookup, cohort)
-    if not catalog.table_exists(spark, table):
-        catalog.ensure_table(spark, table, incoming.schema, location)
-    current = spark.table(table)
-    touched = latest.select("record_id").distinct()
-    kept = current.join(touched, "record_id", "left_anti")
-    return catalog.refresh_table(spark, kept.unionByName(incoming), table)
+    incoming = curate(latest_per_key(batch), lookup, cohort)
+    create_ranged(spark, path, incoming.schema)
+    touched = batch.select("record_id")
+    update_ranged(spark, path, "record_id", touched, lambda rows: rows.join(touched, "record_id", "left_anti").unionByName(incoming))
 
 
 # Batch boundaries of the upsert report, by loaded_at.
@@ -135,12 +124,11 @@ def upsert_in_batches(
     spark: SparkSession,
     facts: DataFrame,
     lookup: DataFrame,
-    table: str,
-    location: str,
+    path: str,
     boundaries: "tuple[str, ...]" = UPSERT_BOUNDARIES,
     cohort: Cohort = DEFAULT_COHORT,
 ) -> None:
-    """Merge ``facts`` into ``table`` in batches split at the loaded_at ``boundaries``."""
+    """Merge ``facts`` into the table at ``path`` in batches split at the loaded_at ``boundaries``."""
     edges = [None, *boundaries, None]
     for lo, hi in zip(edges, edges[1:]):
         part = facts
@@ -148,18 +136,14 @@ def upsert_in_batches(
             part = part.where(F.col("loaded_at") > utc_timestamp(lo))
         if hi is not None:
             part = part.where(F.col("loaded_at") <= utc_timestamp(hi))
-        merge_latest(spark, part, lookup, table, location, cohort)
+        merge_latest(spark, part, lookup, path, cohort)
 
 
 def published_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all raw results into the published table batch by batch; the table after the merges."""
-    root = run_dir(spark, "published-upsert")
-    database = f"cohortflow_{run_token()}"
-    catalog.create_database(spark, database, f"{root}/catalog")
-    table = f"{database}.published_cohort"
-    facts, lookup = tables.assessments(spark, data_dir), tables.degrees(spark, data_dir)
-    upsert_in_batches(spark, facts, lookup, table, f"{root}/published")
-    return spark.table(table)
+    path = f"{run_dir(spark, 'published-upsert')}/published"
+    upsert_in_batches(spark, tables.assessments(spark, data_dir), tables.degrees(spark, data_dir), path)
+    return read_ranged(spark, path)
 
 
 # Together the increments hold the curated cohort of the whole table.

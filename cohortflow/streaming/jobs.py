@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.params import DEFAULT_COHORT, Cohort
 from cohortflow.operators import monitor
+from cohortflow.operators.dedup import latest_per_key
 from cohortflow.operators.runs import is_terminal, latest
 from cohortflow.plans.refresh import curate
+from cohortflow.sources.ranged import create_ranged, read_ranged, update_ranged
 from cohortflow.sources.tables import ASSESSMENTS_DDL, ddl_columns
 from cohortflow.streaming.changelog import changelog_sink, read_current, run_available, write_batch
 
@@ -165,26 +167,23 @@ def cohort_append(
     return run_available(writer)
 
 
-ASSESSMENT_COLUMNS = ddl_columns(ASSESSMENTS_DDL)
-
-
 def raw_dedup(spark: SparkSession, source: str, out: str, checkpoint: str):
     """Keep the current version of every record: the delivery with the greatest loaded_at.
 
-    The state store holds one row per record (the current-version table);
-    each micro-batch emits the records whose version changed.
+    Each micro-batch is merged into the table of current versions, which
+    rewrites only the ranges of record ids that the batch touches. A repeated
+    delivery or a replayed batch gives the same table, and the stream itself
+    keeps no state.
     """
+    table = f"{out}/records"
     raw = landing_stream(spark, source, ASSESSMENTS_DDL)
-    others = [c for c in ASSESSMENT_COLUMNS if c not in ("record_id", "loaded_at")]
-    best = F.max(F.struct(F.col("loaded_at"), *[F.col(c) for c in others])).alias("row")
-    agg = raw.groupBy("record_id").agg(best)
-    flat = agg.select("record_id", *[F.col(f"row.{c}").alias(c) for c in ["loaded_at", *others]])
-    writer = flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        changelog_sink(f"{out}/records")
-    )
-    return run_available(writer)
+    create_ranged(spark, table, raw.schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        update_ranged(batch.sparkSession, table, "record_id", batch, lambda rows: latest_per_key(rows.unionByName(batch)))
+
+    return run_available(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
 
 
 def current_records(spark: SparkSession, out: str) -> DataFrame:
-    cur = read_current(spark, f"{out}/records", ["record_id"])
-    return cur.select(*ASSESSMENT_COLUMNS)
+    return read_ranged(spark, f"{out}/records")

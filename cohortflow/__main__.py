@@ -23,10 +23,10 @@ from cohortflow.functions.params import DEFAULT_COHORT, Cohort
 
 
 def _reports() -> dict:
-    from cohortflow.plans import cohort_reports, incremental, refresh_reports, request_jobs, run_reports
+    from cohortflow.plans import cohort_reports, history_reports, incremental, refresh_reports, request_jobs, run_reports, score_reports
 
     found = {}
-    for mod in (cohort_reports, run_reports, refresh_reports, request_jobs, incremental):
+    for mod in (cohort_reports, history_reports, run_reports, refresh_reports, request_jobs, incremental, score_reports):
         for name in dir(mod):
             fn = getattr(mod, name)
             if callable(fn) and getattr(fn, "__module__", None) == mod.__name__ and not name.startswith("_"):

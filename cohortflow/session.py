@@ -20,19 +20,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder of the session, from ``spark.checkpoint.dir``.
 
     A local session without the setting gets a new folder under the system
-    temporary directory, recorded in the session so later calls agree. A
-    cluster session without it is an error: a machine-local folder would not
-    be visible to executors or survive their loss.
+    temporary directory, which becomes its checkpoint folder, so later calls
+    agree. A cluster session without it is an error: a machine-local folder
+    would not be visible to executors or survive their loss.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if value:
         return value.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-    value = tempfile.mkdtemp(prefix="cohortflow-")
-    spark.conf.set(CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

@@ -98,8 +98,9 @@ def test_enrich_truncates_keeps_unmatched_and_multiplies_duplicates(spark, edge,
     assert out[0].__fields__[-1] == "description"
 
 
-def test_enrich_broadcasts_the_lookup(edge, lookup):
-    plan = enrich(edge, lookup)._jdf.queryExecution().executedPlan().toString()
+def test_enrich_broadcasts_a_lookup_of_known_small_size(spark, scratch, edge, lookup):
+    lookup.write.parquet(scratch)
+    plan = enrich(edge, spark.read.parquet(scratch))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 

@@ -95,6 +95,11 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
+def versions_folder(spark: SparkSession, name: str) -> str:
+    """The folder that holds the current and earlier contents of a Parquet table, each in a folder of its own."""
+    return table_location(spark, name).split("/_versions/")[0] + "/_versions"
+
+
 def table_provider(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
     for row in rows:
@@ -136,8 +141,7 @@ def refresh_table(spark: SparkSession, df: DataFrame, name: str, expected_rows:
         return n
 
     previous = table_location(spark, name)
-    home = previous.split("/_versions/")[0]
-    version = f"{home}/_versions/{uuid.uuid4().hex}"
+    version = f"{versions_folder(spark, name)}/{uuid.uuid4().hex}"
     aligned.write.mode("errorifexists").parquet(version)
     staged = spark.read.parquet(version).count()
     if expected_rows is not None and staged != expected_rows:

@@ -58,3 +58,17 @@ def read_csv(
     else:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)
+
+
+#: Holds a malformed record as it was delivered.
+LINE = "_line"
+
+
+def read_csv_with_faults(spark: SparkSession, path: str, schema: str = ASSESSMENTS_DDL) -> DataFrame:
+    """Landing CSV files in typed columns, with malformed records in ``_line``, which is NULL for sound rows.
+
+    A malformed record keeps the fields that could be read. All columns are parsed whatever is selected later, as a
+    fault in an unused column would else go unseen.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": LINE, "multiLine": "true", "enforceSchema": "false", "columnPruning": "false"}
+    return spark.read.options(**READ_OPTIONS).options(**options).schema(f"{schema}, {LINE} STRING").csv(path)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,12 +22,14 @@ from cohortflow.functions.expressions import qcol
 
 KEYS_PER_RANGE = 1_000_000
 RANGE = "key_range"
+_LAYOUT = "keys_per_range BIGINT"
 _STATE = "ranges ARRAY<BIGINT>, applied BOOLEAN"
 
 
-def create_ranged(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty table at ``path`` unless there is one."""
+def create_ranged(spark: SparkSession, path: str, schema: StructType, keys_per_range: int = KEYS_PER_RANGE) -> None:
+    """Create an empty table at ``path`` unless there is one. It keeps its ``keys_per_range``."""
     if _read(spark, path) is None:
+        spark.createDataFrame([(keys_per_range,)], _LAYOUT).coalesce(1).write.mode("overwrite").parquet(f"{_journal(path)}/layout")
         spark.createDataFrame([], schema).write.parquet(f"{path}/{RANGE}=0")
 
 
@@ -36,14 +38,7 @@ def read_ranged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(RANGE)
 
 
-def update_ranged(
-    spark: SparkSession,
-    path: str,
-    key: str,
-    keys: DataFrame,
-    change: Callable[[DataFrame], DataFrame],
-    keys_per_range: int = KEYS_PER_RANGE,
-) -> None:
+def update_ranged(spark: SparkSession, path: str, key: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the rows in the ranges of ``keys`` by ``change(those rows)``.
 
     ``keys`` is a table with the column ``key``; rows with a NULL key share the range of key 0. ``change`` must
@@ -51,7 +46,8 @@ def update_ranged(
     emptied. The ranges are listed on the driver; their number is that of the table's folders at most.
     """
     _finish_interrupted(spark, path)
-    number = _range_of(key, keys_per_range)
+    keys_per_range = spark.read.schema(_LAYOUT).parquet(f"{_journal(path)}/layout").first()[0]
+    number = F.floor(F.coalesce(qcol(key), F.lit(0)) / keys_per_range)
     ranges = sorted(row[0] for row in keys.select(number.alias(RANGE)).distinct().collect())
     if not ranges:
         return
@@ -62,10 +58,6 @@ def update_ranged(
     _apply(spark, path, ranges)
 
 
-def _range_of(key: str, keys_per_range: int) -> Column:
-    return F.floor(F.coalesce(qcol(key), F.lit(0)) / keys_per_range)
-
-
 def _journal(path: str) -> str:
     return f"{path.rstrip('/')}-journal"
 

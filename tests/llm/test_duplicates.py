@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
+from cohortflow.llm import vector_dedup
 from cohortflow.llm.components import components
 from cohortflow.llm.minhash import drop_near_duplicates, near_duplicates
 from cohortflow.llm.vector_dedup import Quantizer, link_vectors
@@ -77,3 +78,26 @@ def test_links_along_the_line_between_centres_are_searched():
     lists = Quantizer(np.eye(2), [])
     own, searched = lists.near_lists(np.stack([np.cos(angles), np.sin(angles)], axis=1))
     assert own.tolist() == [0, 1] and searched[0, 1]
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [3.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [1.0, 0.0, 0.1])]
+    found = link_vectors(spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, node string")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (0, 5), 6: (2, 3)}
+
+
+def test_few_lists_find_nearly_all_of_the_weakest_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "LIST_ROWS", 50)
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(4000, 32)) * np.linspace(3, 0.3, 32)
+    away = x[2000:] - x[:2000]
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    first = unit(x[:2000])
+    away = unit(away - (away * first).sum(axis=1)[:, None] * first)
+    # Each of the last 2000 is a little closer than the limit to one of the first.
+    x[2000:] = 0.901 * first + (1 - 0.901**2) ** 0.5 * away
+    near = unit(x) @ unit(x).T >= 0.9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in link_vectors(table).collect())
+    assert near.sum() - 4000 >= 4000 and 0.99 * (near.sum() - 4000) <= found <= near.sum() - 4000
+    assert sum(r.n_links for r in link_vectors(table, recall=1).collect()) == near.sum() - 4000

@@ -90,7 +90,7 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of every document: ``piece`` from 0, ``start``, ``length`` and ``ids``.
 
-    The ids of a piece are unsigned little-endian numbers of two bytes each if all of them fit, else of four.
+    The ids are unsigned little-endian numbers of two bytes if all of the tokenizer's fit, else of four.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,17 +99,19 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
             for row in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(row, TEXTS)
                 ids, offsets = tokenizer.encode(part.column("text"))
-                out, cuts = [], []
-                for i, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                    document = np.append(ids[begin:end], np.uint32(END_ID))
-                    for k, start in enumerate(range(0, len(document), SEQUENCE_TOKENS)):
-                        cut = document[start:start + SEQUENCE_TOKENS]
-                        out.append((i, k, start, len(cut)))
-                        cuts.append(cut.astype("<u2" if cut.max() < 1 << 16 else "<u4").tobytes())
-                at, piece, start, length = (np.array(x, np.int64) for x in zip(*out))
+                line = np.insert(ids.astype(tokenizer.id_type), offsets[1:], END_ID)
+                begin = offsets + np.arange(len(offsets))
+                tokens = np.diff(begin)
+                cuts = -(-tokens // SEQUENCE_TOKENS)
+                document = np.repeat(np.arange(len(tokens)), cuts)
+                piece = np.arange(len(document)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+                start = piece * SEQUENCE_TOKENS
+                at = (np.append(begin[document] + start, len(line)) * line.itemsize).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                     pa.array(cuts, pa.binary())], ["id", "piece", "start", "length", "ids"])
+                    [part.column("id").take(pa.array(document)), pa.array(piece.astype(np.int32)), pa.array(start),
+                     pa.array(np.minimum(SEQUENCE_TOKENS, tokens[document] - start)),
+                     pa.Array.from_buffers(pa.binary(), len(document), [None, pa.py_buffer(at), pa.py_buffer(line)])],
+                    ["id", "piece", "start", "length", "ids"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
@@ -122,7 +124,9 @@ def filled_sequences(group: pa.Table) -> pa.Table:
     order = np.lexsort((offset, sequence))
     placed = group.append_column("offset", pa.array(offset)).take(pa.array(order)).combine_chunks()
     length = placed["length"].to_numpy()
-    ids = np.concatenate([np.frombuffer(cut, f"<u{len(cut) // n}").astype("<u4") for cut, n in zip(placed["ids"].to_pylist(), length.tolist())])
+    cuts = placed["ids"].combine_chunks()
+    at = np.frombuffer(cuts.buffers()[1], np.int32)[[cuts.offset, cuts.offset + len(cuts)]]
+    ids = np.frombuffer(cuts.buffers()[2], f"<u{(at[1] - at[0]) // length.sum()}", length.sum(), at[0]).astype("<u4")
     first = np.append(np.flatnonzero(np.diff(sequence[order], prepend=-1)), len(order)).astype(np.int32)
     ends = (4 * np.append(0, np.cumsum(length))[first]).astype(np.int32)
     names = ["id", "piece", "start", "length", "offset"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 
 #: Different words, and different parts of words, remembered by one worker process before it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 600_000
 #: Parts encoded in one call.
 CALL_PARTS = 200
 #: Separators of ``str.split`` that the tokenizer does not treat as white space.
@@ -22,6 +23,11 @@ _NEEDS_CONTEXT = regex.compile("[^\\x00-\u024f]").search
 _END = "\n"
 
 
+def _strings(values: pa.Array) -> list[str]:
+    """The same as ``to_pylist`` for texts without nulls, in a fifth of the time."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class _Ragged:
     """Lists of ids stored end to end, found by key."""
 
@@ -35,9 +41,12 @@ class _Ragged:
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
-    def take(self, keys: list[str], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``keys[i]`` for every ``i`` in ``order`` end to end, and the offsets between them."""
-        which = np.fromiter(map(self.at.__getitem__, keys), np.int64, len(keys))[order]
+    def find(self, keys: list[str]) -> np.ndarray:
+        """The number of each key, -1 for unknown ones."""
+        return np.fromiter(map(self.at.get, keys, repeat(-1)), np.int64, len(keys))
+
+    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the keys with these numbers end to end, and the offsets between them."""
         start, length = self.ends[which], self.ends[which + 1] - self.ends[which]
         offsets = np.append(0, np.cumsum(length))
         return self.ids[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)], offsets
@@ -58,6 +67,8 @@ class WordTokenizer:
         suffix = described["model"]["end_of_word_suffix"]
         vocabulary = described["model"]["vocab"]
         self._closes = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        #: The smallest type that holds every id.
+        self.id_type = np.dtype("<u2" if len(self._closes) <= 1 << 16 else "<u4")
         self._closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|" + _END).findall
         # A text with one of these is encoded as a whole.
@@ -76,10 +87,13 @@ class WordTokenizer:
 
     def _learn_plain(self, words: list[str]) -> None:
         parts = pa.array(self._split((_END.join(words) + _END).lower()), pa.large_string()).dictionary_encode()
-        keys, order = parts.dictionary.to_pylist(), parts.indices.to_numpy()
-        if new := [part for part in keys if part not in self._parts.at]:
+        keys, order = _strings(parts.dictionary), parts.indices.to_numpy()
+        found = self._parts.find(keys)
+        if len(unknown := np.flatnonzero(found < 0)):
+            new = [keys[i] for i in unknown]
             self._learn_parts(new)
-        ids, offsets = self._parts.take(keys, order)
+            found[unknown] = self._parts.find(new)
+        ids, offsets = self._parts.take(found[order])
         self._words.add(words, ids, np.diff(offsets[np.flatnonzero(order == keys.index(_END))], prepend=0))
 
     def _learn_whole(self, texts: list[str]) -> None:
@@ -103,14 +117,17 @@ class WordTokenizer:
             self._forget()
         split, whole = self._split_texts(pc.fill_null(texts.cast(pa.large_string()), ""))
         words = split.flatten().dictionary_encode()
-        keys = words.dictionary.to_pylist()
-        new = [word for word in keys if word not in self._words.at]
-        in_context = [word for word in new if word in whole or _NEEDS_CONTEXT(word)]
-        if in_context:
-            self._learn_whole(in_context)
-        if len(in_context) < len(new):
-            self._learn_plain([word for word in new if word not in self._words.at])
-        ids, offsets = self._words.take(keys, words.indices.to_numpy())
+        keys = _strings(words.dictionary)
+        found = self._words.find(keys)
+        if len(unknown := np.flatnonzero(found < 0)):
+            new = [keys[i] for i in unknown]
+            in_context = {word for word in new if word in whole or _NEEDS_CONTEXT(word)}
+            if in_context:
+                self._learn_whole(sorted(in_context))
+            if len(in_context) < len(new):
+                self._learn_plain([word for word in new if word not in in_context])
+            found[unknown] = self._words.find(new)
+        ids, offsets = self._words.take(found[words.indices.to_numpy()])
         return ids, offsets[np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
 
 

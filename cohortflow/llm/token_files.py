@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.llm.files import opened
 from cohortflow.llm.storage import saved
 
 #: Bytes read at once; a multiple of every id width.
@@ -40,11 +41,9 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, id_bytes: int = 4,
     block_bytes -= block_bytes % id_bytes
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         for batch in batches:
             for block in batch.to_pylist():
-                store, name = fs.FileSystem.from_uri(block["file"])
+                store, name = opened(block["file"])
                 with store.open_input_file(name) as file:
                     ids = np.frombuffer(file.read_at(block["bytes"], block["start"]), kind)
                 first = block["start"] // id_bytes

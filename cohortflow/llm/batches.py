@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text turned into arrays at once. It bounds memory, not the length of a text: a longer text is
 #: taken alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 500_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -32,8 +32,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair misses all bands less than once in 1,000.
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
-#: Texts of one bucket compared in one task, and elements looked at together.
-BLOCK_ROWS, COLUMNS = 300, 4096
+#: Texts of one bucket compared in one task, their elements on average, and elements looked at together.
+BLOCK_ROWS, BLOCK_ELEMENTS, COLUMNS = 300, 1_000_000, 4096
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,7 +175,8 @@ def _links_across(members: DataFrame, elements: DataFrame) -> DataFrame:
 
     Large buckets are split, and every two of their blocks meet in a task. Only links leave it.
     """
-    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    size = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_ELEMENTS)
+    blocks = members.groupBy("band").agg(F.ceil(size).alias("blocks"))
     own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks"))
     placed = (members.select("band", "node", "root").join(blocks, "band").join(elements, "node")
               .select("band", "node", "root", "elements", own.alias("own"),

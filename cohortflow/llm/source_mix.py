@@ -117,6 +117,12 @@ def with_sizes(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sourc
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """The mix itself: each row of ``docs``, with all columns as they were, as often as the mix holds it."""
-    mixed = mix_sources(saved(with_sizes(docs, id_col, source_col, text_col), "sized-documents"))
-    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mix itself: each row of ``docs``, with all columns as they were, as often as the mix holds it.
+
+    Only ids, sources and sizes are put in order. Texts are shuffled once at most, to meet their number of copies.
+    """
+    numbered = with_sizes(docs, id_col, source_col, text_col).withColumn("number", F.monotonically_increasing_id())
+    rows = saved(numbered, "sized-documents")
+    mixed = mix_sources(rows.select("id", "source", "size", "number")).where("copies > 0").select("number", "copies")
+    return rows.select("number", "row").join(mixed, "number").select(
+        "row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.session import checkpointed
+
 #: (host, start of the path, verdict)
 HOST_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: A mined rule must hold this share of the labelled URLs, and this share of the URLs with its tokens.
@@ -105,24 +107,27 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
             yield pa.RecordBatch.from_arrays([pa.array(known, pa.list_(pa.int32())), batch.column("verdict")], ["rest", "verdict"])
 
     # ``rest`` holds the tokens that may still join ``tokens``, and ``within`` counts the URLs that have ``tokens``.
-    left = (labelled.select("tokens", "verdict").mapInArrow(numbered, "rest array<int>, verdict string")
-            .groupBy("rest", "verdict").agg(F.count("*").alias("urls"))
-            .select(F.array().cast("array<int>").alias("tokens"), F.lit(total + 1).alias("within"), "rest", "verdict", "urls").checkpoint())
+    left = checkpointed(
+        labelled.select("tokens", "verdict").mapInArrow(numbered, "rest array<int>, verdict string")
+        .groupBy("rest", "verdict").agg(F.count("*").alias("urls"))
+        .select(F.array().cast("array<int>").alias("tokens"), F.lit(total + 1).alias("within"), "rest", "verdict", "urls"))
     rules = []
     for _ in range(RULE_TOKENS):
         grown = left.select("*", F.posexplode("rest").alias("at", "token")).select(
             F.array_append("tokens", F.col("token")).alias("tokens"), "within",
             F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "verdict", "urls")
-        found = (grown.groupBy("tokens", "within", "verdict").agg(F.sum("urls").alias("urls"))
-                 .groupBy("tokens", "within").agg(F.sum("urls").alias("urls"), F.max(F.struct("urls", "verdict")).alias("best"))
-                 .where((F.col("best.urls") >= least) & (F.col("urls") < F.col("within"))).checkpoint())
+        found = checkpointed(
+            grown.groupBy("tokens", "within", "verdict").agg(F.sum("urls").alias("urls"))
+            .groupBy("tokens", "within").agg(F.sum("urls").alias("urls"), F.max(F.struct("urls", "verdict")).alias("best"))
+            .where((F.col("best.urls") >= least) & (F.col("urls") < F.col("within"))))
         rules += [Rule(r["best"]["urls"] / r["urls"], r["best"]["urls"] / total, tuple(names[i] for i in r["tokens"]), r["best"]["verdict"])
                   for r in found.where(F.col("best.urls") >= min_confidence * F.col("urls")).collect()]
         growing = found.where(F.col("best.urls") < F.col("urls")).select("tokens", F.col("urls").alias("within"))
         if growing.isEmpty():
             break
-        left = (grown.drop("within").where(F.size("rest") > 0).join(F.broadcast(growing), "tokens")
-                .groupBy("tokens", "within", "rest", "verdict").agg(F.sum("urls").alias("urls")).checkpoint())
+        left = checkpointed(
+            grown.drop("within").where(F.size("rest") > 0).join(F.broadcast(growing), "tokens")
+            .groupBy("tokens", "within", "rest", "verdict").agg(F.sum("urls").alias("urls")))
     return rules
 
 

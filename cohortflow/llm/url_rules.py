@@ -14,6 +14,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from cohortflow.session import checkpointed
 HOST_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: A mined rule must hold this share of the labelled URLs, and this share of the URLs with its tokens.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.005, 0.9
-#: Most tokens in a mined rule. A URL may have any number of tokens, so this bounds its combinations.
-RULE_TOKENS = 6
+#: Marks the verdict among the tokens of a labelled URL.
+VERDICT = "verdict="
 #: Token combinations whose verdict one worker process remembers.
 REMEMBERED = 100_000
 #: Verdict for URLs that no rule fits.
@@ -82,56 +83,53 @@ def url_tokens(host: Column, path: Column, query: Column) -> Column:
         each("query=", F.split(query, "[&;=+]|%20")))))
 
 
-def _frequent_tokens(labelled: DataFrame, least: float) -> list[str]:
-    """Tokens that at least ``least`` URLs of one verdict have, the rarest first."""
-    counts = labelled.select(F.explode("tokens").alias("token"), "verdict").groupBy("token", "verdict").count()
-    tokens = counts.groupBy("token").agg(F.sum("count").alias("urls"), F.max("count").alias("most")).where(F.col("most") >= least)
-    return [r["token"] for r in sorted(tokens.collect(), key=lambda r: (r["urls"], r["token"]))]
+def _token_names(labelled: DataFrame, least: float) -> dict[str, str]:
+    """One name for all tokens that occur in exactly the same URLs, for tokens in at least ``least`` URLs.
+
+    Their number is bounded by the tokens of a URL over the least support. URLs with equal tokens count as one
+    place, and sums of hashes tell the sets of places apart.
+    """
+    place = lambda salt: F.pmod(F.xxhash64("tokens", F.lit(salt)), F.lit(1 << 31))
+    found = (
+        labelled.select(F.explode("tokens").alias("token"), place(0).alias("a"), place(1).alias("b"))
+        .groupBy("token").agg(F.count("*").alias("urls"), F.sum("a").alias("a"), F.sum("b").alias("b")).where(F.col("urls") >= least))
+    groups = found.groupBy("urls", "a", "b").agg(F.sort_array(F.collect_list("token")).alias("tokens")).collect()
+    return {token: group["tokens"][0] for group in groups for token in group["tokens"]}
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[Rule]:
-    """Rules from rows of ``tokens`` and ``verdict``, with up to ``RULE_TOKENS`` tokens.
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> tuple[list[Rule], dict[str, str]]:
+    """Rules of any length from rows of ``tokens`` and ``verdict``, and the name of each token in them.
 
-    Combinations grow by one token at a time, from rare tokens to common ones, as long as they are frequent. Two
-    kinds are left out because a shorter rule says the same of more URLs: those that extend a rule without
-    exceptions, and those whose last token all URLs with the others have.
+    Tokens that always occur together share a name, since any of them says the same; otherwise each such group
+    would double the number of combinations with every token. A rule is left out if it has the verdict of one
+    with a token less and is no more reliable.
     """
     total = labelled.count()
-    least = max(min_support * total, 1)
-    names = _frequent_tokens(labelled, least)
-    number = {token: i for i, token in enumerate(names)}
+    if not total:
+        return [], {}
+    names = _token_names(labelled, min_support * total)
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [sorted(number[t] for t in tokens if t in number) for tokens in batch.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(known, pa.list_(pa.int32())), batch.column("verdict")], ["rest", "verdict"])
-
-    # ``rest`` holds the tokens that may still join ``tokens``, and ``within`` counts the URLs that have ``tokens``.
-    left = checkpointed(
-        labelled.select("tokens", "verdict").mapInArrow(numbered, "rest array<int>, verdict string")
-        .groupBy("rest", "verdict").agg(F.count("*").alias("urls"))
-        .select(F.array().cast("array<int>").alias("tokens"), F.lit(total + 1).alias("within"), "rest", "verdict", "urls"))
-    rules = []
-    for _ in range(RULE_TOKENS):
-        grown = left.select("*", F.posexplode("rest").alias("at", "token")).select(
-            F.array_append("tokens", F.col("token")).alias("tokens"), "within",
-            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "verdict", "urls")
-        found = checkpointed(
-            grown.groupBy("tokens", "within", "verdict").agg(F.sum("urls").alias("urls"))
-            .groupBy("tokens", "within").agg(F.sum("urls").alias("urls"), F.max(F.struct("urls", "verdict")).alias("best"))
-            .where((F.col("best.urls") >= least) & (F.col("urls") < F.col("within"))))
-        rules += [Rule(r["best"]["urls"] / r["urls"], r["best"]["urls"] / total, tuple(names[i] for i in r["tokens"]), r["best"]["verdict"])
-                  for r in found.where(F.col("best.urls") >= min_confidence * F.col("urls")).collect()]
-        growing = found.where(F.col("best.urls") < F.col("urls")).select("tokens", F.col("urls").alias("within"))
-        if growing.isEmpty():
-            break
-        left = checkpointed(
-            grown.drop("within").where(F.size("rest") > 0).join(F.broadcast(growing), "tokens")
-            .groupBy("tokens", "within", "rest", "verdict").agg(F.sum("urls").alias("urls")))
-    return rules
-
-
-def best_rule(rules: list[Rule]) -> Callable[[list[str]], Rule | None]:
+            known = [[*{names[t] for t in tokens if t in names}, VERDICT + verdict]
+                     for tokens, verdict in zip(batch.column("tokens").to_pylist(), batch.column("verdict").to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(known, pa.list_(pa.string()))], ["items"])
+
+    items = checkpointed(labelled.select("tokens", "verdict").mapInArrow(renamed, "items array<string>"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+    rules = checkpointed(
+        model.associationRules.where(F.col("consequent")[0].startswith(VERDICT))
+        .select(F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"))
+    shorter = rules.select(F.col("tokens").alias("fewer"), F.col("verdict").alias("same"), F.col("confidence").alias("reached"))
+    needless = (
+        rules.select("*", F.explode("tokens").alias("token"))
+        .join(shorter, (F.array_remove("tokens", F.col("token")) == F.col("fewer")) & (F.col("verdict") == F.col("same"))
+              & (F.col("reached") >= F.col("confidence"))))
+    kept = rules.join(needless.select("tokens", "verdict").distinct(), ["tokens", "verdict"], "left_anti")
+    return [Rule(r["confidence"], r["support"], tuple(r["tokens"]), r["verdict"].removeprefix(VERDICT)) for r in kept.collect()], names
+
+
+def best_rule(rules: list[Rule], names: dict[str, str]) -> Callable[[list[str]], Rule | None]:
     """Finds the most reliable rule, then the best supported one, whose tokens are all among those of a URL."""
     ordered = sorted(rules, key=lambda r: (-r.confidence, -r.support, -len(r.tokens), r.tokens))
     index = defaultdict(list)
@@ -145,7 +143,7 @@ def best_rule(rules: list[Rule]) -> Callable[[list[str]], Rule | None]:
         place = min((place for place in fitting if place is not None), default=None)
         return None if place is None else ordered[place]
 
-    return lambda tokens: find(used.intersection(tokens))
+    return lambda tokens: find(used.intersection(names[t] for t in tokens if t in names))
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -160,10 +158,10 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     parts = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query"))
     parts = parts.select("id", "host", "path", host_rule(F.col("host"), F.col("path"), rules).alias("given"),
                          url_tokens(F.col("host"), F.col("path"), F.col("query")).alias("tokens"))
-    mined = mine_rules(parts.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict")))
+    mined, names = mine_rules(parts.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict")))
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = best_rule(mined)
+        find = best_rule(mined, names)
         for batch in batches:
             best = [None if tokens is None else find(tokens) for tokens in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays(

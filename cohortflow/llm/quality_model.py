@@ -69,7 +69,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fit(found: np.ndarray, row: np.ndarray, grade: np.ndarray) -> Grader:
-    """Fit weights and thresholds to ``grade`` by gradient descent; ``found`` and ``row`` are as from ``features``."""
+    """Fit weights and thresholds to ``grade`` by the likelihood of every grade; ``found`` and ``row`` are as from ``features``."""
     model = Grader(np.zeros(FEATURES), np.arange(GRADES - 1) - 2.0)
     if not len(grade):
         return model
@@ -77,14 +77,18 @@ def fit(found: np.ndarray, row: np.ndarray, grade: np.ndarray) -> Grader:
     shift = np.bincount(found, (grade - grade.mean())[row], FEATURES)
     telling = np.abs(shift) > MIN_ERRORS * (grade.std() + 1e-9) * np.sqrt(n)
     found, row = found[telling[found]], row[telling[found]]
-    below = grade[:, None] <= np.arange(GRADES - 1)
+    rated = np.arange(len(grade))
     params = [model.weights, model.thresholds]
     mean, square = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, STEPS + 1):
         tails = model.tails(np.bincount(row, model.weights[found], len(grade)))
-        # Each threshold is a yes-or-no question that shares the weights.
-        error = (tails - ~below) / len(grade)
-        grads = [np.bincount(found, error.sum(axis=1)[row], FEATURES) + SHRINK * model.weights, -error.sum(axis=0)]
+        # A grade's likelihood is the tail that starts at it less the tail that starts above it.
+        edges = np.hstack([np.ones((len(grade), 1)), tails, np.zeros((len(grade), 1))])
+        start, above = edges[rated, grade], edges[rated, grade + 1]
+        likelihood = np.maximum(start - above, 1e-12) * len(grade)
+        at_edges = (np.bincount(grade, start * (1 - start) / likelihood, GRADES + 1)
+                    - np.bincount(grade + 1, above * (1 - above) / likelihood, GRADES + 1))
+        grads = [np.bincount(found, ((start + above - 1) / len(grade))[row], FEATURES) + SHRINK * model.weights, at_edges[1:-1]]
         for p, g, m, s in zip(params, grads, mean, square):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)

@@ -4,19 +4,21 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortflow.llm.language_id import identify_languages, keep_languages, training_passages
 from cohortflow.llm.packing import best_two_fit, pack_documents
-from cohortflow.llm.quality_model import grade_documents
+from cohortflow.llm.quality_model import fit, grade_documents
 from cohortflow.llm.queries import piece_places
 from cohortflow.llm.token_files import count_tokens
 from cohortflow.llm.tokens import WordTokenizer
-from cohortflow.llm.url_rules import judge_urls
+from cohortflow.llm.url_rules import best_rule, judge_urls, mine_rules
 
 TEXTS = [None, "", "It's a test, isn't it?", "<|endoftext|> in the text", "\x1c odd\x1dspace", "İstanbul ΣΑΣ é", "word " * 5000, "a" * 3000,
          "same", "same"]
@@ -115,6 +117,12 @@ def test_grades_of_unrated_texts(spark, make_docs):
     assert grade_documents(make_docs(texts[:3]), labels.where("false")).count() == 3
 
 
+def test_grades_without_features_get_their_shares():
+    nothing = np.zeros(0, np.int64)
+    model = fit(nothing, nothing, np.repeat([0, 1, 2], [10, 30, 60]))
+    assert model.tails(np.zeros(1))[0] == pytest.approx([0.9, 0.6], abs=0.01)
+
+
 def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     urls = [None, "no scheme", "http://a.NET/x", "https://b.example.net/en/1?q=http://z", "http://example.com/de/1#top", "http://x.org/fr/2", "http://net",
             "http://xnet/en/"] + [f"http://h{i}.example.com/de/{i}" for i in range(40)] + [f"http://h{i}.example.net/en/{i}" for i in range(40)]
@@ -139,3 +147,29 @@ def test_every_part_of_a_url_can_decide(spark):
         rows = {r.page_id: r for r in judge_urls(pages, rules=(("com", "/", "block"), ("org", "/", "allow"))).collect()}
         assert [(rows[i].rule, rows[i].verdict, rows[i].confidence) for i in (40, 41, 42)] == [
             (None, "block", 1.0), (None, "allow", 1.0), (None, "allow", None)]
+
+
+def test_mined_rules_equal_a_listing_of_all_combinations(spark):
+    names = "abcdefg"
+    labelled = [(set(names), "block")] * 10 + [(set(names) - {x}, "allow") for x in names] * 3
+    # "p" and "q" always come together, and "r" nearly always with them.
+    labelled += [({"p", "q", "r"}, "block")] * 9 + [({"p", "q"}, "allow"), ({"r", "a"}, "allow"), (set(), "allow")]
+    table = spark.createDataFrame([(sorted(tokens), verdict) for tokens, verdict in labelled], "tokens array<string>, verdict string")
+    find = best_rule(*mine_rules(table, min_support=0.05, min_confidence=0.75))
+
+    def listed(tokens):
+        best = None
+        for size in range(1, len(tokens) + 1):
+            for some in map(set, combinations(sorted(tokens), size)):
+                verdicts = [verdict for other, verdict in labelled if some <= other]
+                for verdict in set(verdicts):
+                    hits = verdicts.count(verdict)
+                    if hits >= 0.05 * len(labelled) and hits >= 0.75 * len(verdicts):
+                        best = max(best or (0, 0), (hits / len(verdicts), hits / len(labelled)))
+        return best
+
+    for tokens in [names, names[:6], "ab", "p", "q", "qr", "pr", "r", "xyz", "", "apqr", names + "pqr"]:
+        rule = find(list(tokens))
+        assert (rule and rule[:2]) == (listed(tokens) and pytest.approx(listed(tokens))), tokens
+    assert len(find(list(names)).tokens) == 7
+    assert mine_rules(table.where("false")) == ([], {})

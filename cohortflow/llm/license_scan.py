@@ -6,7 +6,7 @@ position less the template position. Votes are counted per diagonal, neighbourin
 so that a notice with a few words inserted or left out stays one span, and each span is kept only if it
 covers enough of its template.
 
-The templates are part of the library, so the joined side stays a few hundred rows at any corpus size.
+The templates are part of the library, so the joined side stays about a thousand rows at any corpus size.
 Only matching pairs, and one row per document, are shuffled.
 """
 
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.llm.license_texts import LICENSE_TEXTS
 from cohortflow.llm.text import LETTER_WORD, ascii_lower, bound, shifted_hashes, words
 
 
@@ -37,9 +38,10 @@ PHRASES = (
     Template("reserved", "all rights reserved", 1.0, True),
 )
 
-#: Usual wordings of licence notices; they may differ by a few words.
+#: Whole licence texts, and short notices that stand for them. They may differ by a few words. A mere mention of a
+#: licence's name is too small a part of a notice.
 NOTICES = (
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", 0.8),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
     Template("cc-by-nc", "Licensed under CC BY-NC", 1.0),
@@ -48,12 +50,13 @@ NOTICES = (
     Template("gpl-notice", "This work is licensed under the GNU General Public License, version 3"),
     Template("mit", "Released under the MIT License"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                    "and associated documentation files"),
+                    "and associated documentation files", 0.8),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *[Template(label, text) for label, text in LICENSE_TEXTS],
 )
 
 #: Pairs of two such words are too common to vote for a notice.
-COMMON = ("a", "and", "any", "are", "in", "is", "of", "or", "that", "the", "this", "to", "under", "with")
+COMMON = ("a", "and", "any", "are", "as", "be", "by", "for", "in", "is", "it", "of", "on", "or", "that", "the", "this", "to", "with", "you")
 
 #: Diagonals at most this far apart belong to one span.
 MERGE_GAP = 3
@@ -88,10 +91,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns one row per input row: the id, ``n_words``, ``n_base`` (places of the phrases),
     ``first_word`` and ``last_word`` (smallest and largest start of a phrase, from 0, or null),
-    ``base_labels``, ``labels`` (phrases and notices), both distinct, sorted and comma-joined, and
-    ``score``, the largest share of a template that the document covers.
+    ``base_labels``, ``labels`` (phrases and notices), both distinct, sorted and comma-joined,
+    ``score``, the largest share of a template that the document covers, and ``spans``: every place found, in order,
+    with its ``start`` and ``end`` (numbers of its first word and of the word after its last), ``label`` and ``covers``,
+    the share of the template it holds.
 
-    A null or empty text has no words, empty labels and score 0. Rows equal in id and text give equal
+    A null or empty text has no words, no spans, empty labels and score 0. Rows equal in id and text give equal
     rows, one for each. Other columns of ``docs`` are ignored. An empty table gives an empty result.
     """
     templates = (*phrases, *notices)
@@ -114,7 +119,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     diagonals = (
         votes.withColumn("diagonal", F.when(F.col("template") >= 0, F.col("pos") - F.col("template_pos")).otherwise(0))
         .groupBy(*document, "template", "diagonal")
-        .agg(F.collect_set("template_pos").alias("covered"), F.count("*").alias("rows"))
+        .agg(F.collect_set("template_pos").alias("covered"), F.count("*").alias("rows"),
+             F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
         .withColumn("about", about[F.col("template")])
     )
     along = Window.partitionBy("id", "text_hash", "template").orderBy("diagonal")
@@ -124,6 +130,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .withColumn("span", F.sum("apart").over(along))
         .groupBy(*document, "template", "about", "span")
         .agg(F.min("diagonal").alias("start"), F.max("rows").alias("rows"),
+             F.min("first_pos").alias("from"), (F.max("last_pos") + 2).alias("to"),
              F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_covered"))
         .join(F.broadcast(per_template), "template", "left")
         .withColumn("covers", F.col("n_covered") / F.col("n_pairs"))
@@ -138,8 +145,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
              label_list(base).alias("base_labels"), label_list(kept).alias("labels"),
              F.coalesce(F.max(F.when(kept, F.col("covers"))), F.lit(0.0)).alias("score"),
+             F.sort_array(F.collect_list(F.when(kept, F.struct(
+                 F.col("from").alias("start"), F.col("to").alias("end"), F.col("about.label").alias("label"), "covers")))).alias("spans"),
              F.max(F.when(F.col("template") < 0, F.col("rows"))).alias("rows"))
         .select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))).alias("repeat"))
         .select(F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"), "n_base", "first_word",
-                "last_word", "base_labels", "labels", "score")
+                "last_word", "base_labels", "labels", "score", "spans")
     )

@@ -4,9 +4,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow.llm.license_scan import scan_licenses
-from cohortflow.llm.quality_rules import judge_quality, keep_quality
+from cohortflow.llm.license_texts import LICENSE_TEXTS
+from cohortflow.llm.quality_rules import Rule, judge_quality, keep_quality, order_rules, passes
 from cohortflow.llm.source_mix import mix_sources, mixed_documents, with_sizes
 
 # Made-up texts, odd ones included.
@@ -46,6 +48,25 @@ def test_phrases_equal_a_plain_search(make_docs):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_licence_texts_have_their_place(make_docs):
+    # Changed, cut and merely mentioned licences, made up for the test.
+    mit = dict(LICENSE_TEXTS)["mit"].split()
+    changed = mit[:40] + ["kindly"] + mit[42:]
+    texts = ["one two three " + " ".join(changed) + " four five. Released under the MIT License", " ".join(mit[:12]), "He compared the MIT License with others.",
+             "See the Apache License, Version 2.0, for a comparison.", "x cc by y cc by", "the " * 3000]
+    texts += [f"before {text} after" for _, text in LICENSE_TEXTS]
+    found = {r.doc_id: r for r in scan_licenses(make_docs(texts)).collect()}
+    n = [scanned(text)[0] for text in texts]
+    longest = max(found[0].spans, key=lambda s: s.end - s.start)
+    assert found[0].labels == "mit" and (longest.start, longest.end) == (3, n[0] - 7) and 0.9 < longest.covers < 1
+    assert found[0].spans[-1][:3] == (n[0] - 5, n[0], "mit")
+    assert [found[i].labels for i in (1, 2, 3, 5)] == [""] * 4 and found[1].spans == []
+    assert [s[:3] for s in found[4].spans] == [(1, 3, "cc-by"), (4, 6, "cc-by")]
+    for i, (label, _) in enumerate(LICENSE_TEXTS, 6):
+        assert (1, n[i] - 1, label, 1.0) in [tuple(s) for s in found[i].spans]
+        assert set(found[i].labels.split(",")) - {"gpl"} == {label}
+
+
 def test_repeated_rows_and_empty_tables(make_docs):
     docs = make_docs(["all rights reserved"] * 3 + ["other"], ids=[7, 7, 7, None])
     assert sorted((str(r.doc_id), r.n_base) for r in scan_licenses(docs).collect()) == [("7", 1)] * 3 + [("None", 0)]
@@ -64,6 +85,16 @@ def test_measures_equal_a_plain_count(make_docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == kept
 
 
+def test_rules_that_reject_more_for_less_come_first(spark):
+    # Made-up texts; the slow rule and the quick one reject the same, and one rejects nothing.
+    sample = spark.createDataFrame([("word " * 3000 + str(i),) for i in range(100)], "text string").cache()
+    text = F.col("text")
+    rules = [Rule("never", F.length(text) < 0), Rule("slow", F.regexp_count(text, F.lit("(w?o?r?d?)*x|d|[0-9]")) > 0), Rule("quick", F.length(text) > 9)]
+    order = order_rules(sample, rules)
+    assert order[0] == "quick" and set(order) == {"never", "slow", "quick"}
+    assert sample.where(passes(rules, order)).count() == sample.where(passes(rules, order[::-1])).count() == 0
+
+
 def shares(sizes, limit=3):
     """Targets by handing out what is left over, again and again."""
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)

@@ -80,7 +80,8 @@ def _template_pairs(spark: SparkSession, templates: tuple[Template, ...]) -> Dat
     return (
         listed.select("template", "phrase", dull.alias("dull"), _pairs("text").pairs.alias("pairs"))
         .select("template", "phrase", "dull", F.posexplode("pairs").alias("template_pos", "pair"))
-        .where(F.col("phrase") | ~F.get("dull", F.col("template_pos")))
+        # The first and last pair always vote, as they tell where a span starts and ends.
+        .where(F.col("phrase") | ~F.get("dull", F.col("template_pos")) | (F.col("template_pos") == 0) | (F.col("template_pos") == F.size("dull") - 2))
         .select("template", "template_pos", "pair")
     )
 

@@ -30,13 +30,15 @@ def changelog_sink(path: str):
     return sink
 
 
-def read_current(spark: SparkSession, path: str, keys: "list[str]", where=None) -> DataFrame:
+def read_current(spark: SparkSession, path: str, keys: "list[str]", where=None, columns: "str | None" = None) -> DataFrame:
     """The latest row per key across all micro-batches of a changelog.
 
     ``where`` filters the changelog before ranking; on a partition column it
-    prunes whole folders.
+    prunes whole folders. ``columns`` declares the changelog's columns, which a
+    changelog partitioned by text needs: Spark would take names like ``001`` for numbers.
     """
-    log = spark.read.parquet(path)
+    reader = spark.read if columns is None else spark.read.schema(f"{columns}, {BATCH} LONG")
+    log = reader.parquet(path)
     if where is not None:
         log = log.where(where)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())

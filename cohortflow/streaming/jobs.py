@@ -66,7 +66,7 @@ def failure_windows(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def current_windows(spark: SparkSession, out: str, where=None) -> DataFrame:
     """Current failure count of every window (the latest update per pipeline and window)."""
-    return read_current(spark, f"{out}/windows", ["pipeline", "window_start"], where)
+    return read_current(spark, f"{out}/windows", ["pipeline", "window_start"], where, WINDOWS_DDL)
 
 
 def alarm_transitions(spark: SparkSession, source: str, out: str, checkpoint: str, period_sec: int = monitor.PERIOD_SEC):

@@ -8,6 +8,7 @@ from cohortflow.operators.dedup import latest_per_key
 from cohortflow.plans.refresh import curate
 from cohortflow.sources import tables
 from cohortflow.streaming import jobs
+from cohortflow.streaming.changelog import write_batch
 from tests.compare import same
 
 
@@ -89,3 +90,13 @@ def test_no_transitions_before_the_first_failure(spark, scratch, events):
     quiet = events.where("status <> 'FAILED'")
     _run_twice(lambda s, o, c: jobs.alarm_transitions(spark, s, o, c), scratch, quiet, quiet)
     assert jobs.current_transitions(spark, f"{scratch}/out").count() == 0
+
+
+def test_pipelines_named_by_numbers_keep_their_names(spark, tmp_path):
+    rows = spark.range(2).select(
+        F.lit("001").alias("pipeline"), F.timestamp_seconds(300 * F.col("id")).alias("window_start"),
+        F.timestamp_seconds(300 * F.col("id") + 300).alias("window_end"), (F.col("id") + 1).alias("failures"), F.lit(True).alias("breaching"))
+    write_batch(rows.where("failures = 1"), f"{tmp_path}/windows", 0, ["pipeline"])
+    write_batch(rows, f"{tmp_path}/windows", 1, ["pipeline"])
+    found = jobs.current_windows(spark, str(tmp_path), F.col("pipeline") == "001").collect()
+    assert sorted((r["pipeline"], r["failures"]) for r in found) == [("001", 1), ("001", 2)]

@@ -16,6 +16,7 @@ from cohortflow.session import checkpointed, run_dir
 from cohortflow.sources import catalog
 from cohortflow.sources.dated import DATE_COLUMNS, day_path
 from cohortflow.sources.ranged import read_ranged, update_ranged
+from cohortflow.sources.versions import publish_version
 
 
 def _holding(rows: DataFrame, people: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -51,7 +52,7 @@ def erase_from_published(spark: SparkSession, table: str, people: DataFrame) ->
     """
     rows = catalog.read_table(spark, table)
     if not _holding(rows, people).isEmpty():
-        catalog.refresh_table(spark, _holding(rows, people, "left_anti"), table)
+        publish_version(spark, _holding(rows, people, "left_anti"), table)
     if catalog.table_provider(spark, table) in catalog.ATOMIC_PROVIDERS:
         return
     versions = catalog.versions_folder(spark, table)

@@ -30,6 +30,7 @@ from cohortflow.operators.quality import (
 from cohortflow.sources import catalog
 from cohortflow.sources.catalog import SchemaMismatchError
 from cohortflow.sources.dated import ROWS_PER_FILE, SnapshotMissingError, files_for, read_dated, write_dated
+from cohortflow.sources.versions import publish_version
 
 # Failures that a retry cannot fix: the same input fails the same way again.
 PERMANENT_ERRORS = (DataQualityError, EmptyCohortError, SchemaMismatchError, SnapshotMissingError, ValueError)
@@ -114,7 +115,7 @@ def publish_snapshot(
     if n == 0:
         raise EmptyCohortError(f"snapshot of {parse_day(day)} has no rows")
     catalog.ensure_table(spark, table, snapshot.schema, location, provider, properties)
-    return catalog.refresh_table(spark, snapshot, table, expected_rows=n)
+    return publish_version(spark, snapshot, table, parse_day(day), expected_rows=n)
 
 
 def with_retry(step, retries: int = 1, delay_sec: float = RETRY_DELAY_SEC):

@@ -21,6 +21,7 @@ from cohortflow.plans.refresh import publish_snapshot as publish
 from cohortflow.session import run_dir, run_token
 from cohortflow.sources import catalog, tables
 from cohortflow.sources.dated import read_dated
+from cohortflow.sources.versions import remove_versions, restore_version, table_versions
 
 PUBLISHED_TABLE = "published_cohort"
 
@@ -206,3 +207,27 @@ DATED_SNAPSHOT_WRITE_SQL = (
     + "UNION ALL"
     + _SNAPSHOT_COUNTS.format(day="2026-01-16", label="Male", gender="m", country="US")
 )
+
+
+def published_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three refreshes, the first put back after two bad ones, all but the newest two removed; the table's versions."""
+    ws = workspace(spark, "published-rollback")
+    facts, lookup = tables.assessments(spark, data_dir), tables.degrees(spark, data_dir)
+    cohorts = [DEFAULT_COHORT, DEFAULT_COHORT.replace(gender="m"), DEFAULT_COHORT.replace(raw_score_min=200.0)]
+    for later, cohort in enumerate(cohorts):
+        daily_refresh(spark, facts, lookup, ws.curated, ws.table, ws.location, DEFAULT_EXECUTION_DATE + dt.timedelta(days=later), cohort)
+    restore_version(spark, ws.table, 1)
+    remove_versions(spark, ws.table, keep=2)
+    return table_versions(spark, ws.table)
+
+
+PUBLISHED_ROLLBACK_SQL = """
+WITH e AS (SELECT a.gender, a.raw_score FROM assessments a LEFT JOIN degrees d ON d.education_level = TRY_CAST(trunc(a.education_level) AS INTEGER)
+           WHERE a.country = 'US' AND a.age > 30 AND a.education_level > 6 AND a.raw_score > 200),
+n AS (SELECT count(*) FILTER (gender = 'f' AND raw_score > 300) AS f, count(*) FILTER (gender = 'm' AND raw_score > 300) AS m,
+             count(*) FILTER (gender = 'f') AS low FROM e)
+SELECT 1 AS version, DATE '2026-01-15' AS execution_date, f AS rows, NULL AS restored_from, false AS readable FROM n
+UNION ALL SELECT 2, DATE '2026-01-16', m, NULL, false FROM n
+UNION ALL SELECT 3, DATE '2026-01-17', low, NULL, true FROM n
+UNION ALL SELECT 4, DATE '2026-01-15', f, 1, true FROM n
+"""

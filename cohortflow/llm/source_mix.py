@@ -2,8 +2,9 @@
 
 Every document of a source has the same expected number of copies: the source's target size over its
 actual size. Laid end to end, those expectations form a line; with one random offset per source, a document
-is emitted once for each whole number that its stretch of the line crosses. Documents lie in order of size,
-so the words taken stay close to the target.
+is emitted once for each whole number that its stretch of the line crosses. Over many seeds a document is
+taken as often as expected, whatever its size. Documents lie in order of size, so the words taken miss the
+target by little more than the longest document of the source.
 
 The line is a prefix sum over all documents of a source. It is computed in two levels, so that no task
 orders a whole source: counts per cell (a narrow range of sizes and a slice of ids) are summed first, then
@@ -24,9 +25,6 @@ MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 #: Documents per slice of ids; sources get more slices as the table grows.
 ROWS_PER_SLICE = 200_000
-#: Random offsets drawn per source; the one whose words come closest to the target is used. It matters for
-#: sources so small that a single long document is a good part of the target.
-OFFSETS = 32
 
 
 def _in_name_order(source: Column) -> list[Column]:
@@ -60,11 +58,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     )
 
 
-def _copies(share: Column, end: Column, offset: Column) -> Column:
-    """Whole numbers crossed by the stretch of the line that ends at ``end`` documents."""
-    return (F.floor(end * share + offset) - F.floor((end - 1) * share + offset)).cast("int")
-
-
 def mix_sources(sized: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to rows of ``id``, ``source``, ``size`` and any others.
 
@@ -88,25 +81,15 @@ def mix_sources(sized: DataFrame, seed: int = 0) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy(*cell).orderBy("size", "id"))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    line = (
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    end = F.col("first") + F.col("rank")
+    return (
         placed.withColumn("rank", rank)
         .join(starts, F.col("source").eqNullSafe(F.col("cell_source")) & F.col("cell").eqNullSafe(F.col("in_cell")))
-        .withColumn("end", F.col("first") + F.col("rank"))
-        .withColumn("share", share)
+        # Whole numbers crossed by the row's stretch of the line.
+        .withColumn("copies", (F.floor(end * share + offset) - F.floor((end - 1) * share + offset)).cast("int"))
         .drop("cell", "cell_source", "in_cell", "first", "rank")
     )
-    drawn = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(k)), F.lit(1 << 20)) / F.lit(float(1 << 20)) for k in range(OFFSETS)]
-    words_taken = [F.sum(F.col("size") * _copies(F.col("share"), F.col("end"), offset)) for offset in drawn]
-    offsets = (
-        line.groupBy("source", "target").agg(F.array(*words_taken).alias("taken"))
-        .select(F.col("source").alias("offset_source"), F.array_min(F.zip_with(
-            "taken", F.array(*drawn), lambda taken, offset: F.struct(F.abs(taken - F.col("target")), offset.alias("offset"))))["offset"].alias("offset"))
-    )
-    return (
-        line.join(offsets, F.col("source").eqNullSafe(F.col("offset_source")))
-        .withColumn("copies", _copies(F.col("share"), F.col("end"), F.col("offset")))
-        .drop("offset_source", "offset", "end", "share")
-    )
 
 
 def with_sizes(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:

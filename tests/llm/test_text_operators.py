@@ -128,3 +128,14 @@ def test_mix_meets_its_targets(make_docs):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.id: r.copies for r in rows if r.copies})
+
+
+def test_a_document_is_taken_as_often_as_expected_over_many_seeds(make_docs):
+    # One document holds half of its source's words.
+    docs = make_docs(["word " * 30] + ["word " * 3] * 10 + ["word " * 30], ["a"] * 11 + ["b"])
+    sized = with_sizes(docs).drop("row").checkpoint()
+    runs = [{r.id: r for r in mix_sources(sized, seed).collect()} for seed in range(16)]
+    for doc in (0, 5, 10):
+        assert runs[0][doc].target / runs[0][doc].source_size == 0.5
+        assert {run[doc].copies for run in runs} == {0, 1}
+        assert 4 <= sum(run[doc].copies for run in runs) <= 12

@@ -4,6 +4,7 @@
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py backfill --raw DIR ... --date 2025-03-01 --date 2025-03-02
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py requests --raw DIR --out ROOT
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py report NAME --raw DIR --out URI
+    spark-submit --py-files cohortflow.zip cohortflow/__main__.py sql NAME=QUERY ... --raw DIR --curated ROOT --date 2026-01-15 --out NEW_DIR
     spark-submit --py-files cohortflow.zip cohortflow/__main__.py stream JOB --source DIR --out DIR --checkpoint DIR [--degrees DIR]
 
 ``--raw`` is the folder holding ``assessments.parquet``, ``degrees.parquet``,
@@ -23,10 +24,20 @@ from cohortflow.functions.params import DEFAULT_COHORT, Cohort
 
 
 def _reports() -> dict:
-    from cohortflow.plans import cohort_reports, history_reports, incremental, refresh_reports, request_jobs, run_reports, score_reports
+    from cohortflow.plans import (
+        cohort_reports,
+        history_reports,
+        incremental,
+        refresh_reports,
+        release,
+        request_jobs,
+        run_reports,
+        score_reports,
+        sql_reports,
+    )
 
     found = {}
-    for mod in (cohort_reports, history_reports, run_reports, refresh_reports, request_jobs, incremental, score_reports):
+    for mod in (cohort_reports, history_reports, run_reports, refresh_reports, request_jobs, incremental, score_reports, release, sql_reports):
         for name in dir(mod):
             fn = getattr(mod, name)
             if callable(fn) and getattr(fn, "__module__", None) == mod.__name__ and not name.startswith("_"):
@@ -89,7 +100,15 @@ def main(argv: "list[str] | None" = None) -> int:
     p.add_argument("name", choices=sorted(_reports()))
     p.add_argument("--raw", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("sql", help="run queries over raw, degrees and curated, the snapshot of a date")
+    p.add_argument("queries", nargs="+", metavar="NAME=QUERY")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--curated", required=True)
+    p.add_argument("--date", required=True)
+    p.add_argument("--out", required=True, help="a new folder; each result is stored there under its name")
     args = parser.parse_args(argv)
+    if args.command == "sql" and not all("=" in q for q in args.queries):
+        parser.error("write each query as NAME=QUERY")
 
     from pyspark.sql import SparkSession
 
@@ -116,6 +135,14 @@ def main(argv: "list[str] | None" = None) -> int:
         report = batch_refresh(tables.run_requests(spark, args.raw), tables.assessments(spark, args.raw),
                                tables.degrees(spark, args.raw), args.out)
         report.groupBy("outcome").count().show()
+    elif args.command == "sql":
+        from cohortflow.plans.sql_reports import run_sql_reports
+        from cohortflow.sources.dated import read_dated
+
+        sources = {"raw": tables.assessments(spark, args.raw), "degrees": tables.degrees(spark, args.raw),
+                   "curated": read_dated(spark, args.curated, args.date)}
+        queries = [tuple(q.split("=", 1)) for q in args.queries]
+        run_sql_reports(spark, queries, sources, args.out).orderBy("position").show(len(queries), truncate=False)
     elif args.command == "stream":
         from cohortflow.streaming import jobs
 

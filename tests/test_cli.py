@@ -4,6 +4,8 @@ import datetime as dt
 import json
 
 from cohortflow.__main__ import main
+from cohortflow.plans.refresh import curate_snapshot
+from cohortflow.plans.sql_reports import report_path
 from cohortflow.sources import tables
 from cohortflow.sources.csv import WRITE_OPTIONS
 
@@ -46,3 +48,12 @@ def test_stream_command_processes_the_landing_folder(spark, small_dir, scratch):
             "--checkpoint", f"{scratch}/ckpt"]
     assert main(args) == 0
     assert jobs.current_outcomes(spark, f"{scratch}/out").count() == tables.run_events(spark, small_dir).select("execution_id").distinct().count()
+
+
+def test_sql_command_stores_each_result(spark, small_dir, scratch, capsys):
+    curate_snapshot(tables.assessments(spark, small_dir), tables.degrees(spark, small_dir), f"{scratch}/cur", "2026-01-15")
+    args = ["sql", "women=SELECT count(*) AS n FROM curated WHERE gender = 'Female'", "gone=DROP TABLE raw", "--raw", small_dir,
+            "--curated", f"{scratch}/cur", "--date", "2026-01-15", "--out", f"{scratch}/out"]
+    assert main(args) == 0
+    assert "refused" in capsys.readouterr().out
+    assert spark.read.parquet(report_path(f"{scratch}/out", "women")).first().n == spark.read.parquet(f"{scratch}/cur").count()

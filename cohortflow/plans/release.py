@@ -54,7 +54,8 @@ def write_release(current: DataFrame, path: str, secret: "str | None" = None, pe
     both. Without one, a new secret is drawn and forgotten, so nobody can trace the pseudonyms back.
     """
     released = releasable(current, secret or secrets.token_hex(32), people)
-    released.repartition("person").sortWithinPartitions("person", "month", "raw_score").write.parquet(path)
+    # One account may hold a tenth of all records, so its records are spread by their scores too.
+    released.repartition("person", "raw_score", *SUBTESTS).sortWithinPartitions("person", "month", "raw_score").write.parquet(path)
 
 
 def research_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,11 @@ def _window_counts(events: DataFrame, period_sec: int) -> DataFrame:
     )
 
 
-def failure_windows(spark: SparkSession, source: str, out: str, checkpoint: str, period_sec: int = monitor.PERIOD_SEC):
+def failure_windows(
+    spark: SparkSession, source: str, out: str, checkpoint: str, period_sec: int = monitor.PERIOD_SEC, files_per_batch: int = 1
+):
     """Keep per-pipeline failure counts per window up to date; process what is available now."""
-    counts = _window_counts(landing_stream(spark, source, RUN_EVENTS_DDL), period_sec)
+    counts = _window_counts(landing_stream(spark, source, RUN_EVENTS_DDL, files_per_batch), period_sec)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         changelog_sink(f"{out}/windows")
     )
@@ -69,7 +71,9 @@ def current_windows(spark: SparkSession, out: str, where=None) -> DataFrame:
     return read_current(spark, f"{out}/windows", ["pipeline", "window_start"], where, WINDOWS_DDL)
 
 
-def alarm_transitions(spark: SparkSession, source: str, out: str, checkpoint: str, period_sec: int = monitor.PERIOD_SEC):
+def alarm_transitions(
+    spark: SparkSession, source: str, out: str, checkpoint: str, period_sec: int = monitor.PERIOD_SEC, files_per_batch: int = 1
+):
     """Maintain the failure windows and re-derive the alarm changes of every pipeline a batch touched.
 
     The transitions of a pipeline depend only on its set of breaching
@@ -79,7 +83,7 @@ def alarm_transitions(spark: SparkSession, source: str, out: str, checkpoint: st
     pipeline, so only the touched pipelines' folders are read. The list of
     touched pipelines is collected; it holds at most one name per pipeline.
     """
-    counts = _window_counts(landing_stream(spark, source, RUN_EVENTS_DDL), period_sec)
+    counts = _window_counts(landing_stream(spark, source, RUN_EVENTS_DDL, files_per_batch), period_sec)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -111,9 +115,9 @@ def current_transitions(spark: SparkSession, out: str) -> DataFrame:
     return changes.join(last, ["pipeline", "batch"]).drop("batch")
 
 
-def run_outcomes(spark: SparkSession, source: str, out: str, checkpoint: str):
+def run_outcomes(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
     """Keep each execution's summary up to date as its events arrive."""
-    events = landing_stream(spark, source, RUN_EVENTS_DDL)
+    events = landing_stream(spark, source, RUN_EVENTS_DDL, files_per_batch)
     agg = events.groupBy("execution_id").agg(
         F.max("pipeline").alias("pipeline"),
         F.max("execution_name").alias("execution_name"),
@@ -153,6 +157,7 @@ def cohort_append(
     out: str,
     checkpoint: str,
     cohort: Cohort = DEFAULT_COHORT,
+    files_per_batch: int = 1,
 ):
     """Append newly landed raw rows of the cohort, relabelled and enriched, to a Parquet folder.
 
@@ -160,14 +165,14 @@ def cohort_append(
     ``out`` never see files of an unfinished batch, and a restart neither
     loses nor repeats rows.
     """
-    curated = curate(landing_stream(spark, source, ASSESSMENTS_DDL), lookup, cohort)
+    curated = curate(landing_stream(spark, source, ASSESSMENTS_DDL, files_per_batch), lookup, cohort)
     writer = curated.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(
         "path", out
     )
     return run_available(writer)
 
 
-def raw_dedup(spark: SparkSession, source: str, out: str, checkpoint: str):
+def raw_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
     """Keep the current version of every record: the delivery with the greatest loaded_at.
 
     Each micro-batch is merged into the table of current versions, which
@@ -176,7 +181,7 @@ def raw_dedup(spark: SparkSession, source: str, out: str, checkpoint: str):
     keeps no state.
     """
     table = f"{out}/records"
-    raw = landing_stream(spark, source, ASSESSMENTS_DDL)
+    raw = landing_stream(spark, source, ASSESSMENTS_DDL, files_per_batch)
     create_ranged(spark, table, raw.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

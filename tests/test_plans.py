@@ -2,6 +2,8 @@
 
 import pytest
 
+from cohortflow.functions.params import DEFAULT_COHORT
+from cohortflow.operators import dedup
 from cohortflow.plans import cohort_reports, run_reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -97,3 +99,16 @@ def test_events_are_shuffled_once_for_execution_summaries(spark, small_dir):
     events = tables.run_events(spark, small_dir)
     for summary in (runs.run_outcomes, runs.publish_mismatches, runs.execution_outcomes):
         assert _plan(summary(events)).count("Exchange hashpartitioning") == 1
+
+
+def test_the_history_is_not_shuffled_to_compare_two_days(spark):
+    days = "timestamp'2026-01-01' + make_interval(0, 0, 0, CAST(id % 365 AS int))"
+    rows = spark.range(50_000).selectExpr("id AS record_id", f"{days} AS loaded_at", "'f' AS gender", "'US' AS country", "40.0D AS age",
+                                          "8.0D AS education_level", "400.0D AS raw_score")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        changes = dedup.snapshot_diff(rows, DEFAULT_COHORT, "2026-06-30T12:00:00Z", "2026-07-01T12:00:00Z")
+        assert _plan(changes).count("BroadcastHashJoin [record_id") == 2
+        assert changes.count() == 137
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.session import checkpointed, run_dir
+from cohortflow.session import run_dir, saved
 from cohortflow.sources import catalog
 from cohortflow.sources.dated import DATE_COLUMNS, day_path
 from cohortflow.sources.ranged import read_ranged, update_ranged
@@ -64,7 +64,7 @@ def erase_from_published(spark: SparkSession, table: str, people: DataFrame) ->
 
 def erase_respondents(spark: SparkSession, people: DataFrame, raw: str, curated_root: str, table: str) -> None:
     """Remove all rows of ``people``, a table with ``respondent_id``, from the three stores. NULL stands for nobody."""
-    erased = checkpointed(people.select(F.col("respondent_id").alias("erased_id")).where("erased_id is not null").distinct())
+    erased = saved(people.select(F.col("respondent_id").alias("erased_id")).where("erased_id is not null").distinct())
     erase_from_raw(spark, raw, erased)
     erase_from_snapshots(spark, curated_root, erased)
     erase_from_published(spark, table, erased)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortflow.functions.params import DEFAULT_COHORT
+from cohortflow.plans import erasure
 from cohortflow.plans.erasure import erase_respondents
 from cohortflow.plans.refresh import daily_refresh
 from cohortflow.plans.refresh_reports import workspace
@@ -64,3 +65,13 @@ def test_a_day_that_loses_all_rows_is_emptied(spark, stores):
     ws, facts = stores
     erase_respondents(spark, facts.select("respondent_id"), f"{ws.root}/raw", ws.curated, ws.table)
     assert all(row["respondent_id"] is None for rows in rows_by_file(ws.root).values() for row in rows if "respondent_id" in row)
+
+
+def test_spark_knows_how_few_people_are_erased(spark, monkeypatch):
+    given = []
+    for step in ("erase_from_raw", "erase_from_snapshots", "erase_from_published"):
+        monkeypatch.setattr(erasure, step, lambda *args: given.append(args[-1]))
+    people = spark.range(100_000).selectExpr("id AS respondent_id").where("respondent_id % 10000 = 0")
+    erase_respondents(spark, people, "raw", "curated", "table")
+    assert [p.count() for p in given] == [10, 10, 10]
+    assert all(int(str(p._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 20_000 for p in given)

@@ -88,7 +88,8 @@ def _apply(spark: SparkSession, path: str, ranges: "list[int]") -> None:
     rows = _read(spark, f"{_journal(path)}/rows", schema)
     filled = set()
     if rows is not None:
-        rows.repartition(RANGE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(path)
+        # The journal lies in the same folders, so its rows need no shuffle.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(path)
         filled = {row[0] for row in rows.select(RANGE).distinct().collect()}
     # A replaced range without rows would keep its old files.
     columns = StructType([field for field in schema if field.name != RANGE])

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import text_bytes
+from cohortflow.llm.batches import release_after, text_bytes
 
 #: Bytes that the network reads in one stretch.
 STRETCH = 64
@@ -230,6 +230,7 @@ def keep_languages(docs: DataFrame, languages: list[str] | None = None, min_scor
     wanted = set(net.languages if languages is None else languages)
     at = columns.index(text_col)
 
+    @release_after
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column(at)

@@ -18,12 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import mixed, text_bytes, word_hashes
+from cohortflow.llm.batches import mixed, release_after, text_bytes, word_hashes
 from cohortflow.llm.components import components
 from cohortflow.llm.storage import saved
 
@@ -34,6 +34,8 @@ BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 #: Texts of one bucket compared in one task, their elements on average, and elements looked at together.
 BLOCK_ROWS, BLOCK_ELEMENTS, COLUMNS = 300, 1_000_000, 4096
+#: Rows of a batch copied at once to leave out repeated texts. It bounds memory only.
+COPIED_ROWS = 500
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,6 +107,7 @@ def signatures(value: np.ndarray, count: np.ndarray, row: np.ndarray, n_rows: in
     return registers.reshape(n_rows, REGISTERS)
 
 
+@release_after
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: the band keys and the elements of its multiset; a text that the task has met before has neither."""
     met: set[int] = set()
@@ -115,8 +118,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if key not in met:
                 met.add(key)
                 fresh[i] = True
-        picked = batch.filter(pa.array(fresh))
-        for start, data, offsets in text_bytes(picked.column("text")):
+        parts = (batch.slice(at, COPIED_ROWS).filter(pa.array(fresh[at:at + COPIED_ROWS])) for at in range(0, len(keys), COPIED_ROWS))
+        for picked, (start, data, offsets) in ((part, piece) for part in parts for piece in text_bytes(part.column("text"))):
             n = len(offsets) - 1
             value, row = _shingles(*word_hashes(data, offsets))
             order = np.lexsort((value, row))
@@ -148,26 +151,25 @@ def _verified(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(common >= SIMILARITY * either).select("a", "b")
 
 
-def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
+def _links_in_block(block: pa.Table) -> pa.Table:
     """Links between different components among the rows of ``block``, one for each two components."""
-    parts = block["elements"].tolist()
-    size = np.array([len(part) for part in parts])
-    column = np.unique(np.concatenate(parts), return_inverse=True)[1]
+    size = pc.list_value_length(block["elements"]).to_numpy()
+    column = np.unique(pc.list_flatten(block["elements"]).to_numpy(), return_inverse=True)[1]
     shared = np.bincount(column) > 1
-    row, column = np.repeat(np.arange(len(parts)), size)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    row, column = np.repeat(np.arange(len(size)), size)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    common = np.zeros((len(parts), len(parts)), np.float32)
+    common = np.zeros((len(size), len(size)), np.float32)
     for first in range(0, int(shared.sum()), COLUMNS):
         part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
-        held = np.zeros((len(parts), COLUMNS), np.float32)
+        held = np.zeros((len(size), COLUMNS), np.float32)
         held[row[part], column[part] - first] = 1
         common += held @ held.T
-    component = np.unique(block["root"], return_inverse=True)[1]
+    component = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
     a, b = np.nonzero((common >= SIMILARITY * (size[:, None] + size - common)) & (component[:, None] < component))
-    one = np.unique(component[a] * len(parts) + component[b], return_index=True)[1]
+    one = np.unique(component[a] * len(size) + component[b], return_index=True)[1]
     node = block["node"].to_numpy()
-    return pd.DataFrame({"a": node[a[one]], "b": node[b[one]]})
+    return pa.table({"a": node[a[one]], "b": node[b[one]]})
 
 
 def _links_across(members: DataFrame, elements: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def _links_across(members: DataFrame, elements: DataFrame) -> DataFrame:
               .select("band", "node", "root", "elements", own.alias("own"),
                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
               .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "root", "elements"))
-    return placed.groupBy("band", "low", "high").applyInPandas(_links_in_block, "a long, b long").distinct()
+    return placed.groupBy("band", "low", "high").applyInArrow(_links_in_block, "a long, b long").distinct()
 
 
 def _text_hash(text_col: str):

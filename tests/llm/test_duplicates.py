@@ -5,10 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from cohortflow.llm import vector_dedup
 from cohortflow.llm.components import components
-from cohortflow.llm.minhash import drop_near_duplicates, near_duplicates
+from cohortflow.llm.minhash import _sketch, drop_near_duplicates, near_duplicates
 from cohortflow.llm.vector_dedup import Quantizer, link_vectors
 
 
@@ -27,6 +28,20 @@ def test_components_of_chains_and_stars(spark):
     assert sorted(groups.values()) == [2, 40, 61] and set(groups) <= set(found)
 
 
+def test_sketching_does_not_copy_a_whole_batch():
+    rng = np.random.default_rng(0)
+    # Made-up texts of numbers.
+    texts = [" ".join(map(str, rng.integers(0, 10**9, 300))) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts + texts[:5], "text_hash": [*range(3000), *range(5)]})
+    usual, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        found = sum(part.num_rows for part in _sketch(iter([batch])))
+    finally:
+        pa.set_memory_pool(usual)
+    assert found == 3000 and pool.max_memory() < batch.nbytes / 2
+
+
 def test_near_copies_form_classes(make_docs):
     rng = random.Random(3)
     # Made-up words. Copies change a few of them, so some pairs are just above and some just below the limit.
